@@ -15,13 +15,19 @@ time, whatever the request rate.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The scan runs in Python workers; shipping this module by value means workers do
+# not need kpiforge on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _US = "_throttle_us"
 
 

@@ -334,6 +334,28 @@ def item_rarity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | No
     return report_update(report, filled, ["day"], ITEM_RARITY_COLUMNS)
 
 
+def all_event_kpis(staged: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """All activity, item and rarity metrics for each day from ``start`` to ``end``, in one aggregate."""
+    window = staged.filter(F.col("day").between(F.lit(start), F.lit(end)))
+    shop = matches(presets.SHOP_BUY)
+    reveal = _is_reveal()
+    breeding = matches(presets.BREEDING)
+    grade_up = matches(presets.GRADE_UP_MATERIAL)
+    level_up = matches(presets.LEVEL_UP_MATERIAL)
+    selectors = [m.selects() for m in DAILY_ACTIVITY] + [shop, reveal, breeding, grade_up, level_up]
+    selected = window.filter(reduce(lambda a, b: a | b, selectors))
+    metrics = selected.groupBy("day").agg(
+        *[m.aggregate() for m in DAILY_ACTIVITY],
+        *_item_columns(shop),
+        *_reveal_columns(reveal, "reveal_"),
+        *_breeding_columns(breeding, "breeding_"),
+        *_material_columns(grade_up, "gradeup_used_"),
+        *_material_columns(level_up, "levelup_used_"),
+    )
+    columns = ACTIVITY_COLUMNS + ITEM_RARITY_COLUMNS
+    return zero_fill(metrics, day_calendar(staged.sparkSession, start, end), ["day"], columns)
+
+
 def event_item_rarity_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
     """The item and rarity job for the month-to-date window of ``as_of``."""
     return item_rarity_report(_staged(spark, tables_dir), as_of)

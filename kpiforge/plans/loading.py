@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.plans.events import STAGED_LOG_SQL
 from kpiforge.session import new_work_dir
 from kpiforge.sinks.event_log import LOAD_ID, append_snapshot, load_id, read_loads, write_new_version
 from kpiforge.sources.event_log import EVENT_LOG_COLUMNS, latest_versions, read_staged_log, stage_event_log, write_staged_log
@@ -49,3 +50,16 @@ def event_log_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "staged-log")
     write_staged_log(staged, rejects, path)
     return read_staged_log(spark, path).select(*EVENT_LOG_COLUMNS, "ts", "day")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EVENT_LOG_DEDUP_SQL = """
+SELECT _id, timestamp, time, reason, collectionName, nid, contents FROM (
+  SELECT *, max(timestamp) OVER (PARTITION BY _id) AS latest_version FROM game_events
+) WHERE timestamp IS NULL OR _id IS NULL OR latest_version IS NULL OR timestamp = latest_version"""
+
+
+EVENT_LOG_STAGING_SQL = (
+    f"WITH {STAGED_LOG_SQL}\nSELECT _id, timestamp, time, reason, collectionName, nid, contents, ts, day FROM staged"
+)

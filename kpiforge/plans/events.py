@@ -3,15 +3,21 @@
 All jobs read the staged log (latest versions with parsed time and UTC day). Each
 metric is a specification -- selector, optional condition, value and aggregate --
 and any number of specifications are computed together by one grouped aggregate
-over one scan: rows are filtered to the union of the selectors, then every metric
-is a conditional aggregate. The partial/final split of that aggregate means the
-shuffle carries one row per day and task, not one per event.
+over one scan:
+
+1. rows are filtered to the union of the selectors' routes and collections;
+2. every JSON leaf the metrics need is projected once per row as a named column
+   (the payload is parsed once per leaf, not once per metric);
+3. every metric is a conditional aggregate over those columns.
+
+The partial/final split of that aggregate means the shuffle carries one row per
+day and task, not one per event.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -36,12 +42,36 @@ def matches(selector: Selector) -> Column:
     return (F.col("reason") == F.lit(reason)) & F.col("collectionName").isin(list(collections))
 
 
+def _payload(path: str) -> Callable[[], Column]:
+    return lambda: json_integer(F.col("contents"), path)
+
+
+# Payload leaves used by the metrics, each projected once per row under its name.
+LEAVES: dict[str, Callable[[], Column]] = {
+    "reward_quantity_leaf": _payload("$.reward.quantity"),
+    "reward_item_leaf": _payload("$.reward.dataId"),
+    "before_leaf": _payload("$.beforeValue"),
+    "after_leaf": _payload("$.afterValue"),
+    "item_id_leaf": _payload("$.id"),
+    "first_pack_leaf": _payload("$.usedGoods[0].id"),
+    "used_actor_leaf": _payload("$.usedCharacter.actorId"),
+    "created_actors_leaf": lambda: json_integer_list(F.col("contents"), "$.createCharacter", "actorId"),
+}
+
+
+def with_leaves(rows: DataFrame, leaves: Iterable[str]) -> DataFrame:
+    """Rows narrowed to the selector columns plus the named payload leaves."""
+    wanted = list(dict.fromkeys(leaves))
+    return rows.select("day", "nid", "reason", "collectionName", *[LEAVES[n]().alias(n) for n in wanted])
+
+
 @dataclass(frozen=True)
 class EventMetric:
     """One daily metric over the staged log.
 
     ``kind`` is 'rows' (count matching rows), 'distinct' (count distinct non-NULL
     ``value``) or 'sum' (sum of ``value``; NULL when every value is NULL).
+    ``value`` and ``condition`` may use the payload leaves named in ``leaves``.
     """
 
     name: str
@@ -49,6 +79,10 @@ class EventMetric:
     kind: str
     value: Callable[[], Column] | None = None
     condition: Callable[[], Column] | None = None
+    leaves: tuple[str, ...] = ()
+
+    def routes(self) -> Column:
+        return matches(self.selector)
 
     def selects(self) -> Column:
         base = matches(self.selector)
@@ -67,39 +101,42 @@ class EventMetric:
         return agg.cast("bigint").alias(self.name)
 
 
-def _reward_quantity() -> Column:
-    return json_integer(F.col("contents"), "$.reward.quantity")
-
-
-def _reward_item() -> Column:
-    return json_integer(F.col("contents"), "$.reward.dataId")
-
-
-def _ticket_change() -> Column:
-    before = json_integer(F.col("contents"), "$.beforeValue")
-    after = json_integer(F.col("contents"), "$.afterValue")
-    return before - after
-
-
-def _is_ticket_item() -> Column:
-    return json_integer(F.col("contents"), "$.id") == F.lit(presets.TICKET_ITEM)
+def _leaf(name: str) -> Callable[[], Column]:
+    return lambda: F.col(name)
 
 
 NEW_USERS = EventMetric("new_users", presets.NEW_USER, "rows")
 ACTIVE_USERS = EventMetric("active_users", presets.LOGIN, "distinct", value=lambda: F.col("nid"))
 ARENA_FINISHES = EventMetric("arena_finishes", presets.ARENA_FINISH, "rows")
-REWARD_QUANTITY = EventMetric("reward_quantity", presets.ARENA_REWARD, "sum", value=_reward_quantity)
+REWARD_QUANTITY = EventMetric(
+    "reward_quantity", presets.ARENA_REWARD, "sum", value=_leaf("reward_quantity_leaf"), leaves=("reward_quantity_leaf",)
+)
 TICKET_CONSUMPTION = EventMetric(
-    "ticket_consumption", presets.TICKET_CHARGE, "sum", value=_ticket_change, condition=_is_ticket_item
+    "ticket_consumption",
+    presets.TICKET_CHARGE,
+    "sum",
+    value=lambda: F.col("before_leaf") - F.col("after_leaf"),
+    condition=lambda: F.col("item_id_leaf") == F.lit(presets.TICKET_ITEM),
+    leaves=("before_leaf", "after_leaf", "item_id_leaf"),
 )
 GRADE_UPS = EventMetric("grade_ups", presets.GRADE_UP, "rows")
 
 DAILY_ACTIVITY = (NEW_USERS, ACTIVE_USERS, ARENA_FINISHES, REWARD_QUANTITY, TICKET_CONSUMPTION, GRADE_UPS)
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conditions)
+
+
+def select_rows(staged: DataFrame, routes: Sequence[Column], leaves: Iterable[str]) -> DataFrame:
+    """Staged rows of the given routes, with the payload leaves projected once."""
+    return with_leaves(staged.filter(_any(routes)), leaves)
+
+
 def daily_metrics(staged: DataFrame, metrics: Sequence[EventMetric]) -> DataFrame:
     """One row per day with any row selected by ``metrics``; one column per metric."""
-    selected = staged.filter(reduce(lambda a, b: a | b, [m.selects() for m in metrics]))
+    rows = select_rows(staged, [m.routes() for m in metrics], [leaf for m in metrics for leaf in m.leaves])
+    selected = rows.filter(_any([m.selects() for m in metrics]))
     return selected.groupBy("day").agg(*[m.aggregate() for m in metrics])
 
 
@@ -168,23 +205,20 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 BAND_NAMES = tuple(name for name, _, _ in presets.RARITY_BANDS)
 ITEM_LABELS = tuple(label for _, label in presets.SHOP_ITEMS)
 
+SHOP_LEAVES = ("reward_item_leaf", "reward_quantity_leaf")
+REVEAL_LEAVES = ("first_pack_leaf", "created_actors_leaf")
+BREEDING_LEAVES = ("reward_item_leaf", "reward_quantity_leaf")
+MATERIAL_LEAVES = ("used_actor_leaf",)
+
 
 def _shop_item() -> Column:
-    return label_of(_reward_item(), presets.SHOP_ITEMS, presets.OTHER_ITEM)
+    return label_of(F.col("reward_item_leaf"), presets.SHOP_ITEMS, presets.OTHER_ITEM)
 
 
 def _is_reveal() -> Column:
+    """A reveal of a counted pack: only the first used good is tested."""
     low, high = presets.REVEAL_PACKS
-    first_pack = json_integer(F.col("contents"), "$.usedGoods[0].id")
-    return matches(presets.PACK_REVEAL) & first_pack.between(F.lit(low), F.lit(high))
-
-
-def _created_actors() -> Column:
-    return json_integer_list(F.col("contents"), "$.createCharacter", "actorId")
-
-
-def _used_actor() -> Column:
-    return json_integer(F.col("contents"), "$.usedCharacter.actorId")
+    return matches(presets.PACK_REVEAL) & F.col("first_pack_leaf").between(F.lit(low), F.lit(high))
 
 
 def item_sales_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,10 +226,8 @@ def item_sales_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Days are summed first, so each item's series holds one element per sale day.
     """
-    staged = _staged(spark, tables_dir)
-    sales = staged.filter(matches(presets.SHOP_BUY)).select(
-        "day", _shop_item().alias("item"), _reward_quantity().alias("quantity")
-    )
+    rows = select_rows(_staged(spark, tables_dir), [matches(presets.SHOP_BUY)], SHOP_LEAVES)
+    sales = rows.select("day", _shop_item().alias("item"), F.col("reward_quantity_leaf").alias("quantity"))
     daily = sales.groupBy("item", "day").agg(F.sum("quantity").alias("quantity"))
     return daily.groupBy("item").agg(
         F.sort_array(F.collect_list(F.struct("day", "quantity"))).alias("series"),
@@ -204,22 +236,15 @@ def item_sales_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _item_columns(selected: Column) -> list[Column]:
-    item, qty = _shop_item(), _reward_quantity()
+    item, qty = _shop_item(), F.col("reward_quantity_leaf")
     return [
         F.coalesce(F.sum(F.when(selected & (item == F.lit(label)), qty)), F.lit(0)).cast("bigint").alias(label)
         for label in ITEM_LABELS
     ]
 
 
-def item_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily season-shop quantity per known item, 0 for items that sold nothing."""
-    staged = _staged(spark, tables_dir)
-    shop = matches(presets.SHOP_BUY)
-    return staged.filter(shop).groupBy("day").agg(*_item_columns(F.lit(True)))
-
-
 def _reveal_columns(selected: Column, prefix: str = "") -> list[Column]:
-    actors = _created_actors()
+    actors = F.col("created_actors_leaf")
     return [
         F.coalesce(F.sum(F.when(selected, count_in_band(actors, low, high))), F.lit(0))
         .cast("bigint")
@@ -229,7 +254,7 @@ def _reveal_columns(selected: Column, prefix: str = "") -> list[Column]:
 
 
 def _breeding_columns(selected: Column, prefix: str = "") -> list[Column]:
-    item, qty = _reward_item(), _reward_quantity()
+    item, qty = F.col("reward_item_leaf"), F.col("reward_quantity_leaf")
     return [
         F.coalesce(F.sum(F.when(selected & in_band(item, low, high), qty)), F.lit(0)).cast("bigint").alias(prefix + name)
         for name, low, high in presets.RARITY_BANDS
@@ -237,42 +262,78 @@ def _breeding_columns(selected: Column, prefix: str = "") -> list[Column]:
 
 
 def _material_columns(selected: Column, prefix: str = "") -> list[Column]:
-    actor = _used_actor()
+    actor = F.col("used_actor_leaf")
     return [
         F.count_if(selected & F.coalesce(in_band(actor, low, high), F.lit(False))).cast("bigint").alias(prefix + name)
         for name, low, high in presets.RARITY_BANDS
     ]
 
 
+def item_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily season-shop quantity per known item, 0 for items that sold nothing."""
+    rows = select_rows(_staged(spark, tables_dir), [matches(presets.SHOP_BUY)], SHOP_LEAVES)
+    return rows.groupBy("day").agg(*_item_columns(F.lit(True)))
+
+
 def pack_reveals_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters created by revealing hero packs, per UTC day and rarity band."""
-    staged = _staged(spark, tables_dir)
-    reveals = staged.filter(_is_reveal() & (F.size(_created_actors()) > 0))
+    rows = select_rows(_staged(spark, tables_dir), [matches(presets.PACK_REVEAL)], REVEAL_LEAVES)
+    reveals = rows.filter(_is_reveal() & (F.size("created_actors_leaf") > 0))
     return reveals.groupBy("day").agg(*_reveal_columns(F.lit(True)))
 
 
 def breeding_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity of characters obtained by breeding, per UTC day and band of the reward id."""
-    staged = _staged(spark, tables_dir)
-    return staged.filter(matches(presets.BREEDING)).groupBy("day").agg(*_breeding_columns(F.lit(True)))
+    rows = select_rows(_staged(spark, tables_dir), [matches(presets.BREEDING)], BREEDING_LEAVES)
+    return rows.groupBy("day").agg(*_breeding_columns(F.lit(True)))
 
 
 def grade_up_consumption_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters consumed as grade-up material, per UTC day and rarity band."""
-    staged = _staged(spark, tables_dir)
-    return staged.filter(matches(presets.GRADE_UP_MATERIAL)).groupBy("day").agg(*_material_columns(F.lit(True)))
+    rows = select_rows(_staged(spark, tables_dir), [matches(presets.GRADE_UP_MATERIAL)], MATERIAL_LEAVES)
+    return rows.groupBy("day").agg(*_material_columns(F.lit(True)))
 
 
 def level_up_consumption_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters consumed as level-up material, per UTC day and rarity band."""
-    staged = _staged(spark, tables_dir)
-    return staged.filter(matches(presets.LEVEL_UP_MATERIAL)).groupBy("day").agg(*_material_columns(F.lit(True)))
+    rows = select_rows(_staged(spark, tables_dir), [matches(presets.LEVEL_UP_MATERIAL)], MATERIAL_LEAVES)
+    return rows.groupBy("day").agg(*_material_columns(F.lit(True)))
 
 
 # ---------------------------------------------------------------- window reports
 
 ACTIVITY_COLUMNS = tuple(m.name for m in DAILY_ACTIVITY)
 
+ITEM_RARITY_COLUMNS = (
+    ITEM_LABELS
+    + tuple(f"reveal_{b}" for b in BAND_NAMES)
+    + tuple(f"breeding_{b}" for b in BAND_NAMES)
+    + tuple(f"gradeup_used_{b}" for b in BAND_NAMES)
+    + tuple(f"levelup_used_{b}" for b in BAND_NAMES)
+)
+
+_ITEM_RARITY_ROUTES = (
+    presets.SHOP_BUY,
+    presets.PACK_REVEAL,
+    presets.BREEDING,
+    presets.GRADE_UP_MATERIAL,
+    presets.LEVEL_UP_MATERIAL,
+)
+
+
+def _item_rarity_aggregates() -> list[Column]:
+    return [
+        *_item_columns(matches(presets.SHOP_BUY)),
+        *_reveal_columns(_is_reveal(), "reveal_"),
+        *_breeding_columns(matches(presets.BREEDING), "breeding_"),
+        *_material_columns(matches(presets.GRADE_UP_MATERIAL), "gradeup_used_"),
+        *_material_columns(matches(presets.LEVEL_UP_MATERIAL), "levelup_used_"),
+    ]
+
+
+def _window(staged: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    return staged.filter(F.col("day").between(F.lit(start), F.lit(end)))
+
 
 def activity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | None = None) -> DataFrame:
     """The six activity metrics for each day of the month-to-date window of ``as_of``.
@@ -284,8 +345,7 @@ def activity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | None
     other columns are left alone.
     """
     start, end = month_to_date_bounds(as_of)
-    window = staged.filter(F.col("day").between(F.lit(start), F.lit(end)))
-    metrics = daily_metrics(window, DAILY_ACTIVITY)
+    metrics = daily_metrics(_window(staged, start, end), DAILY_ACTIVITY)
     filled = zero_fill(metrics, day_calendar(staged.sparkSession, start, end), ["day"], ACTIVITY_COLUMNS)
     if report is None:
         return filled
@@ -297,15 +357,6 @@ def daily_event_metrics_report(spark: SparkSession, tables_dir: str, as_of: dt.d
     return activity_report(_staged(spark, tables_dir), as_of)
 
 
-ITEM_RARITY_COLUMNS = (
-    ITEM_LABELS
-    + tuple(f"reveal_{b}" for b in BAND_NAMES)
-    + tuple(f"breeding_{b}" for b in BAND_NAMES)
-    + tuple(f"gradeup_used_{b}" for b in BAND_NAMES)
-    + tuple(f"levelup_used_{b}" for b in BAND_NAMES)
-)
-
-
 def item_rarity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | None = None) -> DataFrame:
     """Shop sales per item and four banded character metrics for each window day.
 
@@ -314,53 +365,32 @@ def item_rarity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | No
     and counts.
     """
     start, end = month_to_date_bounds(as_of)
-    window = staged.filter(F.col("day").between(F.lit(start), F.lit(end)))
-    shop = matches(presets.SHOP_BUY)
-    reveal = _is_reveal()
-    breeding = matches(presets.BREEDING)
-    grade_up = matches(presets.GRADE_UP_MATERIAL)
-    level_up = matches(presets.LEVEL_UP_MATERIAL)
-    selected = window.filter(shop | reveal | breeding | grade_up | level_up)
-    metrics = selected.groupBy("day").agg(
-        *_item_columns(shop),
-        *_reveal_columns(reveal, "reveal_"),
-        *_breeding_columns(breeding, "breeding_"),
-        *_material_columns(grade_up, "gradeup_used_"),
-        *_material_columns(level_up, "levelup_used_"),
-    )
+    routes = [matches(r) for r in _ITEM_RARITY_ROUTES]
+    leaves = SHOP_LEAVES + REVEAL_LEAVES + BREEDING_LEAVES + MATERIAL_LEAVES
+    rows = select_rows(_window(staged, start, end), routes, leaves)
+    metrics = rows.groupBy("day").agg(*_item_rarity_aggregates())
     filled = zero_fill(metrics, day_calendar(staged.sparkSession, start, end), ["day"], ITEM_RARITY_COLUMNS)
     if report is None:
         return filled
     return report_update(report, filled, ["day"], ITEM_RARITY_COLUMNS)
 
 
+def event_item_rarity_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
+    """The item and rarity job for the month-to-date window of ``as_of``."""
+    return item_rarity_report(_staged(spark, tables_dir), as_of)
+
+
 def all_event_kpis(staged: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """All activity, item and rarity metrics for each day from ``start`` to ``end``, in one aggregate."""
-    window = staged.filter(F.col("day").between(F.lit(start), F.lit(end)))
-    shop = matches(presets.SHOP_BUY)
-    reveal = _is_reveal()
-    breeding = matches(presets.BREEDING)
-    grade_up = matches(presets.GRADE_UP_MATERIAL)
-    level_up = matches(presets.LEVEL_UP_MATERIAL)
-    selectors = [m.selects() for m in DAILY_ACTIVITY] + [shop, reveal, breeding, grade_up, level_up]
-    selected = window.filter(reduce(lambda a, b: a | b, selectors))
-    metrics = selected.groupBy("day").agg(
-        *[m.aggregate() for m in DAILY_ACTIVITY],
-        *_item_columns(shop),
-        *_reveal_columns(reveal, "reveal_"),
-        *_breeding_columns(breeding, "breeding_"),
-        *_material_columns(grade_up, "gradeup_used_"),
-        *_material_columns(level_up, "levelup_used_"),
-    )
+    routes = [m.routes() for m in DAILY_ACTIVITY] + [matches(r) for r in _ITEM_RARITY_ROUTES]
+    leaves = [leaf for m in DAILY_ACTIVITY for leaf in m.leaves]
+    leaves += list(SHOP_LEAVES + REVEAL_LEAVES + BREEDING_LEAVES + MATERIAL_LEAVES)
+    rows = select_rows(_window(staged, start, end), routes, leaves)
+    metrics = rows.groupBy("day").agg(*[m.aggregate() for m in DAILY_ACTIVITY], *_item_rarity_aggregates())
     columns = ACTIVITY_COLUMNS + ITEM_RARITY_COLUMNS
     return zero_fill(metrics, day_calendar(staged.sparkSession, start, end), ["day"], columns)
 
 
-def event_item_rarity_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
-    """The item and rarity job for the month-to-date window of ``as_of``."""
-    return item_rarity_report(_staged(spark, tables_dir), as_of)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 EVENT_TIME_SQL = (

@@ -42,11 +42,12 @@ def staged_log(log: DataFrame) -> DataFrame:
 def write_staged_log(staged: DataFrame, rejects: DataFrame, path: str) -> None:
     """Write the staged log partitioned by ``day`` and its rejects beside it.
 
-    Later day filters then prune partitions instead of scanning the whole log. Rows
-    are only sorted within their tasks, not shuffled by day, so a busy day is
-    written by many tasks in parallel.
+    Later day filters then prune partitions instead of scanning the whole log. The
+    rows are rebalanced by day before the write: adaptive execution packs small days
+    together and splits a day too large for one task, so each day gets few, evenly
+    sized files whatever the skew.
     """
-    staged.sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/staged")
+    staged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/staged")
     rejects.write.mode("overwrite").parquet(f"{path}/rejects")
 
 

@@ -38,9 +38,16 @@ STATE_SCHEMA = "version bigint, expires bigint, rows array<struct<day: date, " +
 REPORT_COLUMNS = ("day", "new_users", "arena_finishes", "reward_quantity", "ticket_consumption", "grade_ups")
 
 
+STREAMED_METRICS = (events.NEW_USERS, events.ARENA_FINISHES, events.REWARD_QUANTITY, events.TICKET_CONSUMPTION, events.GRADE_UPS)
+
+
 def contributions(log: DataFrame) -> DataFrame:
     """Each raw row with its version, event day and what it adds to each daily metric."""
     parsed = with_event_time(log.select(*EVENT_LOG_COLUMNS))
+    leaves = list(dict.fromkeys(leaf for m in STREAMED_METRICS for leaf in m.leaves))
+    leafed = parsed.select(
+        "_id", "timestamp", "ts", "day", "reason", "collectionName", *[events.LEAVES[n]().alias(n) for n in leaves]
+    )
     valid = F.col("ts").isNotNull()
 
     def count(metric: events.EventMetric) -> Column:
@@ -49,7 +56,7 @@ def contributions(log: DataFrame) -> DataFrame:
     def total(metric: events.EventMetric) -> Column:
         return F.when(valid & metric.selects(), metric.value()).cast("bigint")
 
-    return parsed.select(
+    return leafed.select(
         "_id",
         F.unix_micros("timestamp").alias("version"),
         "ts",

@@ -46,23 +46,36 @@ def _payload(path: str) -> Callable[[], Column]:
     return lambda: json_integer(F.col("contents"), path)
 
 
-# Payload leaves used by the metrics, each projected once per row under its name.
-LEAVES: dict[str, Callable[[], Column]] = {
-    "reward_quantity_leaf": _payload("$.reward.quantity"),
-    "reward_item_leaf": _payload("$.reward.dataId"),
-    "before_leaf": _payload("$.beforeValue"),
-    "after_leaf": _payload("$.afterValue"),
-    "item_id_leaf": _payload("$.id"),
-    "first_pack_leaf": _payload("$.usedGoods[0].id"),
-    "used_actor_leaf": _payload("$.usedCharacter.actorId"),
-    "created_actors_leaf": lambda: json_integer_list(F.col("contents"), "$.createCharacter", "actorId"),
+# Payload leaves used by the metrics: the event kinds whose payload carries each one,
+# and how to read it. A leaf is parsed once per row, and only for rows of its kinds.
+LEAVES: dict[str, tuple[tuple[Selector, ...], Callable[[], Column]]] = {
+    "reward_quantity_leaf": ((presets.ARENA_REWARD, presets.SHOP_BUY, presets.BREEDING), _payload("$.reward.quantity")),
+    "reward_item_leaf": ((presets.ARENA_REWARD, presets.SHOP_BUY, presets.BREEDING), _payload("$.reward.dataId")),
+    "before_leaf": ((presets.TICKET_CHARGE,), _payload("$.beforeValue")),
+    "after_leaf": ((presets.TICKET_CHARGE,), _payload("$.afterValue")),
+    "item_id_leaf": ((presets.TICKET_CHARGE,), _payload("$.id")),
+    "first_pack_leaf": ((presets.PACK_REVEAL,), _payload("$.usedGoods[0].id")),
+    "used_actor_leaf": ((presets.GRADE_UP_MATERIAL, presets.LEVEL_UP_MATERIAL), _payload("$.usedCharacter.actorId")),
+    "created_actors_leaf": (
+        (presets.PACK_REVEAL,),
+        lambda: json_integer_list(F.col("contents"), "$.createCharacter", "actorId"),
+    ),
 }
 
 
+def leaf_column(name: str) -> Column:
+    """The named payload leaf, read only on rows of the event kinds that carry it."""
+    kinds, read = LEAVES[name]
+    return F.when(reduce(lambda a, b: a | b, [matches(k) for k in kinds]), read()).alias(name)
+
+
 def with_leaves(rows: DataFrame, leaves: Iterable[str]) -> DataFrame:
-    """Rows narrowed to the selector columns plus the named payload leaves."""
+    """Rows narrowed to the selector columns plus the named payload leaves.
+
+    A leaf is NULL on rows of other event kinds, whose payloads are not parsed for it.
+    """
     wanted = list(dict.fromkeys(leaves))
-    return rows.select("day", "nid", "reason", "collectionName", *[LEAVES[n]().alias(n) for n in wanted])
+    return rows.select("day", "nid", "reason", "collectionName", *[leaf_column(n) for n in wanted])
 
 
 @dataclass(frozen=True)
@@ -278,7 +291,7 @@ def item_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_reveals_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters created by revealing hero packs, per UTC day and rarity band."""
     rows = select_rows(_staged(spark, tables_dir), [matches(presets.PACK_REVEAL)], REVEAL_LEAVES)
-    reveals = rows.filter(_is_reveal() & (F.size("created_actors_leaf") > 0))
+    reveals = rows.filter(_is_reveal() & (F.size(F.coalesce("created_actors_leaf", F.array())) > 0))
     return reveals.groupBy("day").agg(*_reveal_columns(F.lit(True)))
 
 

@@ -32,7 +32,7 @@ def report_restate(
     in_range = fresh.filter(F.col(day).between(F.lit(start), F.lit(end)))
     empty_days = day_calendar(spark, start, end, day).join(in_range.select(day).distinct(), day, "left_anti")
     placeholders = empty_days.select(*[F.lit(None).cast(in_range.schema[c].dataType).alias(c) for c in in_range.columns if c != day], day)
-    rows = in_range.unionByName(placeholders).hint("rebalance", day)
+    rows = in_range.unionByName(placeholders).hint("rebalance", spark.sparkContext.defaultParallelism, day)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -43,7 +43,8 @@ def report_restate(
 
 def write_report_table(report: DataFrame, target: str, day: str = "day") -> None:
     """Store a report partitioned by day (rebalanced, so each day gets few files)."""
-    report.hint("rebalance", day).write.mode("error").partitionBy(day).parquet(target)
+    tasks = report.sparkSession.sparkContext.defaultParallelism
+    report.hint("rebalance", tasks, day).write.mode("error").partitionBy(day).parquet(target)
 
 
 def read_report_table(spark: SparkSession, target: str, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -43,11 +43,12 @@ def write_staged_log(staged: DataFrame, rejects: DataFrame, path: str) -> None:
     """Write the staged log partitioned by ``day`` and its rejects beside it.
 
     Later day filters then prune partitions instead of scanning the whole log. The
-    rows are rebalanced by day before the write: adaptive execution packs small days
-    together and splits a day too large for one task, so each day gets few, evenly
-    sized files whatever the skew.
+    rows are rebalanced by day over the session's parallelism before the write: days
+    spread over all tasks, and adaptive execution splits a day too large for one
+    task, so each day gets few, evenly sized files whatever the skew.
     """
-    staged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/staged")
+    tasks = staged.sparkSession.sparkContext.defaultParallelism
+    staged.hint("rebalance", tasks, "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/staged")
     rejects.write.mode("overwrite").parquet(f"{path}/rejects")
 
 

@@ -46,7 +46,7 @@ def contributions(log: DataFrame) -> DataFrame:
     parsed = with_event_time(log.select(*EVENT_LOG_COLUMNS))
     leaves = list(dict.fromkeys(leaf for m in STREAMED_METRICS for leaf in m.leaves))
     leafed = parsed.select(
-        "_id", "timestamp", "ts", "day", "reason", "collectionName", *[events.LEAVES[n]().alias(n) for n in leaves]
+        "_id", "timestamp", "ts", "day", "reason", "collectionName", *[events.leaf_column(n) for n in leaves]
     )
     valid = F.col("ts").isNotNull()
 

@@ -10,7 +10,6 @@ a batch rewrites the same version.
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 from collections.abc import Iterator
 
@@ -33,8 +32,12 @@ EVENT_LOG_SCHEMA = (
 COUNTS = ("new_users", "arena_finishes", "reward_rows", "ticket_rows", "grade_ups")
 SUMS = ("reward_quantity", "ticket_consumption")
 CONTRIBUTIONS = COUNTS + SUMS
-DELTA_SCHEMA = "day date, " + ", ".join(f"{c} bigint" for c in CONTRIBUTIONS)
-STATE_SCHEMA = "version bigint, expires bigint, rows array<struct<day: date, " + ", ".join(f"{c}: bigint" for c in CONTRIBUTIONS) + ">>"
+# Rows reach the stateful step as (_id, ts, packed): the version, the epoch day and
+# the contributions travel in one array column, since each column costs a
+# conversion per document group. Deltas leave it as (epoch day, contributions).
+PACKED = ("version", "day_number", *CONTRIBUTIONS)
+DELTA_SCHEMA = "day_number int, deltas array<bigint>"
+STATE_SCHEMA = "version bigint, expires bigint, days array<array<bigint>>"
 REPORT_COLUMNS = ("day", "new_users", "arena_finishes", "reward_quantity", "ticket_consumption", "grade_ups")
 
 
@@ -42,7 +45,7 @@ STREAMED_METRICS = (events.NEW_USERS, events.ARENA_FINISHES, events.REWARD_QUANT
 
 
 def contributions(log: DataFrame) -> DataFrame:
-    """Each raw row with its version, event day and what it adds to each daily metric."""
+    """Each raw row as (_id, ts, packed): version, event day and what it adds to each metric."""
     parsed = with_event_time(log.select(*EVENT_LOG_COLUMNS))
     leaves = list(dict.fromkeys(leaf for m in STREAMED_METRICS for leaf in m.leaves))
     leafed = parsed.select(
@@ -56,22 +59,20 @@ def contributions(log: DataFrame) -> DataFrame:
     def total(metric: events.EventMetric) -> Column:
         return F.when(valid & metric.selects(), metric.value()).cast("bigint")
 
-    return leafed.select(
-        "_id",
-        F.unix_micros("timestamp").alias("version"),
-        "ts",
-        "day",
-        count(events.NEW_USERS).alias("new_users"),
-        count(events.ARENA_FINISHES).alias("arena_finishes"),
-        count(events.REWARD_QUANTITY).alias("reward_rows"),
-        count(events.TICKET_CONSUMPTION).alias("ticket_rows"),
-        count(events.GRADE_UPS).alias("grade_ups"),
-        total(events.REWARD_QUANTITY).alias("reward_quantity"),
-        total(events.TICKET_CONSUMPTION).alias("ticket_consumption"),
+    packed = F.array(
+        F.unix_micros("timestamp"),
+        F.unix_date("day").cast("bigint"),
+        count(events.NEW_USERS),
+        count(events.ARENA_FINISHES),
+        count(events.REWARD_QUANTITY),
+        count(events.TICKET_CONSUMPTION),
+        count(events.GRADE_UPS),
+        total(events.REWARD_QUANTITY),
+        total(events.TICKET_CONSUMPTION),
     )
+    return leafed.select("_id", "ts", packed.alias("packed"))
 
 
-_EPOCH = dt.date(1970, 1, 1)
 _DAY_MS = 86_400_000
 
 
@@ -103,23 +104,19 @@ def _resolve_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     unversioned: dict = {}
     newest, fresh = None, {}
     for pdf in batches:
-        columns = [pdf[c].tolist() for c in ("version", "day", *CONTRIBUTIONS)]
-        for version, day, *raw in zip(*columns):
-            values = [None if _missing(v) else int(v) for v in raw]
-            if _missing(day):
-                day = None
-            if _missing(version):
-                _fold(unversioned, day, values)
+        for packed in pdf["packed"].tolist():
+            version, day, *raw = (None if _missing(v) else int(v) for v in packed)
+            if version is None:
+                _fold(unversioned, day, raw)
                 continue
-            version = int(version)
             if newest is None or version > newest:
                 newest, fresh = version, {}
             if version == newest:
-                _fold(fresh, day, values)
+                _fold(fresh, day, raw)
     deltas = [[d, *v] for d, v in unversioned.items()]
     if newest is not None:
-        old_version, old_rows = (state.get[0], state.get[2]) if state.exists else (None, [])
-        old = {r[0]: [r[i] for i in range(1, len(CONTRIBUTIONS) + 1)] for r in (old_rows or [])}
+        old_version, old_days = (state.get[0], state.get[2]) if state.exists else (None, [])
+        old = {r[0]: list(r[1:]) for r in (old_days or [])}
         kept = None
         if old_version is None or newest > old_version:
             deltas.extend([d, *[None if v is None else -v for v in vals]] for d, vals in old.items())
@@ -133,21 +130,24 @@ def _resolve_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         if kept is not None:
             watermark = state.getCurrentWatermarkMs()
             days = [d for d in kept if d is not None]
-            expires = ((max(days) - _EPOCH).days + 1) * _DAY_MS if days else watermark + 1
-            expires = max(expires, watermark + 1)
-            state.update((newest, expires, [(d, *v) for d, v in kept.items()]))
+            expires = max((max(days) + 1) * _DAY_MS if days else watermark + 1, watermark + 1)
+            state.update((newest, expires, [[d, *v] for d, v in kept.items()]))
             state.setTimeoutTimestamp(expires)
     rows = [r for r in deltas if r[0] is not None]
     if rows:
-        yield pd.DataFrame({name: list(values) for name, values in zip(("day", *CONTRIBUTIONS), zip(*rows))})
+        yield pd.DataFrame({"day_number": [r[0] for r in rows], "deltas": [r[1:] for r in rows]})
 
 
 def daily_deltas(log_stream: DataFrame, lateness: str = "20 days") -> DataFrame:
     """Per-day changes to the metrics caused by each micro-batch of the event log."""
     rows = contributions(log_stream).withWatermark("ts", lateness)
-    return rows.groupBy("_id").applyInPandasWithState(
+    packed = rows.groupBy("_id").applyInPandasWithState(
         _resolve_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
+    return packed.select(
+        F.date_from_unix_date("day_number").alias("day"),
+        *[F.get("deltas", i).alias(c) for i, c in enumerate(CONTRIBUTIONS)],
+    )
 
 
 def _report_path(target: str, batch_id: int) -> str:

@@ -557,3 +557,20 @@ SELECT cal.day,
   CAST(coalesce(arena_finishes, 0) AS BIGINT) AS arena_finishes, CAST(coalesce(reward_quantity, 0) AS BIGINT) AS reward_quantity,
   CAST(coalesce(ticket_consumption, 0) AS BIGINT) AS ticket_consumption, CAST(coalesce(grade_ups, 0) AS BIGINT) AS grade_ups
 FROM cal LEFT JOIN m USING (day)"""
+
+
+def _windowed(sql: str, columns: Sequence[str], prefix: str = "") -> str:
+    picked = ", ".join(f"{c} AS {prefix}{c}" for c in columns)
+    return f"(SELECT day, {picked} FROM ({sql}) WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-03-15')"
+
+
+EVENT_ITEM_RARITY_REPORT_SQL = (
+    "SELECT cal.day, "
+    + ", ".join(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in ITEM_RARITY_COLUMNS)
+    + "\nFROM (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-02-29', DATE '2024-03-16', INTERVAL 1 DAY) t(d)) cal"
+    + f"\nLEFT JOIN {_windowed(ITEM_SALES_BY_DAY_SQL, ITEM_LABELS)} i USING (day)"
+    + f"\nLEFT JOIN {_windowed(PACK_REVEALS_BY_RARITY_SQL, BAND_NAMES, 'reveal_')} r USING (day)"
+    + f"\nLEFT JOIN {_windowed(BREEDING_BY_RARITY_SQL, BAND_NAMES, 'breeding_')} b USING (day)"
+    + f"\nLEFT JOIN {_windowed(GRADE_UP_CONSUMPTION_BY_RARITY_SQL, BAND_NAMES, 'gradeup_used_')} g USING (day)"
+    + f"\nLEFT JOIN {_windowed(LEVEL_UP_CONSUMPTION_BY_RARITY_SQL, BAND_NAMES, 'levelup_used_')} l USING (day)"
+)

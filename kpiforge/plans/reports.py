@@ -149,3 +149,19 @@ def derive_monthly_columns(
         "day", "month", *[running_total(m, ["month"], "day").cast("bigint").alias(f"{m}_month_to_date") for m in MONTHLY_METRICS]
     )
     return to_date.join(monthly, "month", "left")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COMMUNITY_REPORT_SQL = f"""WITH v AS ({visitors.DAILY_NEW_VISITORS_SQL}),
+w AS (
+  SELECT CAST(created_at AS DATE) AS day,
+    count(*) FILTER (WHERE lower(rtrim(wallet)) = 'meta') AS meta,
+    count(*) FILTER (WHERE lower(rtrim(wallet)) = 'face') AS face
+  FROM game_users GROUP BY 1
+),
+cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2023-04-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d))
+SELECT cal.day, CAST(coalesce(v.new_visitors, 0) AS BIGINT) AS new_visitors,
+  CAST(coalesce(w.meta, 0) AS BIGINT) AS meta, CAST(coalesce(w.face, 0) AS BIGINT) AS face,
+  CAST(coalesce(w.meta, 0) + coalesce(w.face, 0) AS BIGINT) AS total
+FROM cal LEFT JOIN v USING (day) LEFT JOIN w USING (day)"""

@@ -21,6 +21,7 @@ CASES = [
     (events.grade_up_consumption_by_rarity, events.GRADE_UP_CONSUMPTION_BY_RARITY_SQL),
     (events.level_up_consumption_by_rarity, events.LEVEL_UP_CONSUMPTION_BY_RARITY_SQL),
     (events.daily_event_metrics_report, events.DAILY_EVENT_METRICS_REPORT_SQL),
+    (events.event_item_rarity_report, events.EVENT_ITEM_RARITY_REPORT_SQL),
 ]
 
 

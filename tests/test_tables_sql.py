@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kpiforge.plans import accounts, market, retention, visitors
+from kpiforge.plans import accounts, market, reports, retention, visitors
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (market.pack_contributions_by_day, market.PACK_CONTRIBUTIONS_BY_DAY_SQL),
     (market.pack_airdrops_by_day, market.PACK_AIRDROPS_BY_DAY_SQL),
     (market.quest_completions, market.QUEST_COMPLETIONS_SQL),
+    (reports.community_report, reports.COMMUNITY_REPORT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

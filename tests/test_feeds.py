@@ -180,3 +180,54 @@ def test_pack_feed_cells_truncate_and_keep_nulls(spark, sf_dir, odd_dir, which):
             expected[(name, day, pack)] = None if v is None else int(v)
     got = {(r["query_name"], r["day"], r["pack"]): r["quantity"] for r in feeds.pack_feed_monthly_report(spark, tables).collect()}
     assert got == expected
+
+
+def _runs_carry(values_by_day):
+    """Carry the last non-NULL price within runs of consecutive days."""
+    out, last, previous_day = {}, None, None
+    for day in sorted(values_by_day):
+        if previous_day is None or day != previous_day + dt.timedelta(days=1):
+            last = None
+        value = values_by_day[day]
+        if value is not None:
+            last = value
+        out[day] = last
+        previous_day = day
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_asset_feed_report(spark, sf_dir, odd_dir, which):
+    tables = sf_dir if which == "sf" else odd_dir
+    firsts = _pick([r for r in brute_feed_rows(tables) if r[1] in presets.TRADED_ASSETS], "first")
+    got = {(r["query_name"], r["day"]): r for r in feeds.asset_feed_report(spark, tables).collect()}
+    assert set(got) == set(firsts)
+    keys = {"minted": presets.MINTED_KEY, "quest_burned": presets.QUEST_BURNED_KEY, "dao_burned": presets.DAO_BURNED_KEY}
+    for (name, day), row in got.items():
+        measures = firsts[(name, day)][5]
+        for column, key in keys.items():
+            if name in presets.AGENT_ASSETS:
+                expected = (int(measures[key]) if measures[key] is not None else None) if key in measures else 0
+            else:
+                expected = None
+            assert row[column] == expected, (name, day, column)
+    for name in presets.TRADED_ASSETS:
+        prices = {day: firsts[(n, day)][5].get(presets.HIGH_PRICE_KEY) for (n, day) in firsts if n == name}
+        carried = _runs_carry(prices)
+        for day, value in carried.items():
+            assert got[(name, day)]["high_price"] == value
+
+
+def test_weekly_previous_month_and_quest_report(spark, odd_dir):
+    as_of = dt.date(2024, 3, 15)
+    rows = [r for r in brute_feed_rows(odd_dir) if r[1] == "quest_weekly" and dt.date(2024, 2, 1) <= r[4] < dt.date(2024, 3, 1)]
+    expected = {day: _completions(r[5]) for (_, day), r in _pick(rows, "last").items()}
+    got = {r["day"]: r["completions"] for r in feeds.quest_weekly_previous_month(spark, odd_dir, as_of).collect()}
+    assert got == expected
+    report = feeds.quest_report(spark, odd_dir, as_of).collect()
+    weekly = {r["period_start"]: r["completions"] for r in report if r["report"] == "weekly"}
+    assert weekly == expected
+    union = {r["period_start"]: r["completions"] for r in report if r["report"] == "daily_global"}
+    assert union == {r["day"]: r["completions"] for r in feeds.quest_monthly_union_max(spark, odd_dir, as_of).collect()}
+    premium = sorted((r["period_start"], r["period_end"]) for r in report if r["report"] == "premium")
+    assert premium == [(dt.date(2024, 2, 1), dt.date(2024, 2, 15)), (dt.date(2024, 2, 16), dt.date(2024, 2, 29))]

@@ -2,8 +2,14 @@
 
 Replaces "load, then deduplicate later": each micro-batch of new document files is
 flattened, its bad documents quarantined, and merged into the latest-version table.
-Every batch writes to folders named by its batch id, with overwrite, so a replayed
-batch rewrites the same result; the checkpoint records which files were taken.
+
+The table is kept in hash buckets of ``_id``. A small manifest (one row per bucket)
+names the batch whose folder holds each bucket's current rows. A batch rewrites
+only the buckets its documents fall into -- the previous rows of those buckets plus
+the batch, reduced to the latest versions -- into folders named by its batch id,
+then writes the next manifest. Nothing is overwritten that the batch reads, so a
+replayed batch recomputes the same folders from the same inputs; the checkpoint
+records which files each batch took.
 """
 
 from __future__ import annotations
@@ -18,33 +24,95 @@ from kpiforge.sinks.event_log import LOAD_ID, load_id
 from kpiforge.sources.documents import RAW_DOCUMENT_SCHEMA, flatten_documents
 from kpiforge.sources.event_log import EVENT_LOG_COLUMNS, latest_versions
 
-VERSION = "batch"
+_EVENT_LOG_SCHEMA = (
+    "_id string, timestamp timestamp, time string, reason string, collectionName string, nid string, contents string"
+)
+BATCH = "batch"
+BUCKET = "bucket"
+BASE_BATCH = -1
+
+
+def bucket_of(doc_id, buckets: int):
+    """Hash bucket of a document id."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
+
+
+def _manifest_path(target: str) -> str:
+    return f"{target}/manifest"
 
 
-def latest_version_path(spark: SparkSession, target: str, before: int | None = None) -> str | None:
-    """Folder of the newest latest-version table (optionally older than batch ``before``)."""
+def _data_path(target: str, batch_id: int) -> str:
+    return f"{target}/data/{BATCH}={batch_id}"
+
+
+def read_manifest(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """(bucket, batch) of the newest manifest, optionally older than batch ``before``."""
     try:
-        versions = spark.read.parquet(f"{target}/latest").select(VERSION).distinct()
+        manifests = spark.read.parquet(_manifest_path(target))
     except Exception:
         return None
     if before is not None:
-        versions = versions.filter(F.col(VERSION) < F.lit(before))
-    newest = versions.agg(F.max(VERSION)).first()[0]
-    return None if newest is None else f"{target}/latest/{VERSION}={newest}"
+        manifests = manifests.filter(F.col("written_by") < F.lit(before))
+    newest = manifests.agg(F.max("written_by")).first()[0]
+    if newest is None:
+        return None
+    return manifests.filter(F.col("written_by") == F.lit(newest)).select(BUCKET, BATCH)
+
+
+def _bucket_rows(spark: SparkSession, target: str, manifest: DataFrame, buckets: list[int]) -> DataFrame:
+    """Current rows of the given buckets, read from the folders the manifest names."""
+    spots = manifest.filter(F.col(BUCKET).isin(buckets)).collect()
+    paths = [f"{_data_path(target, r[BATCH])}/{BUCKET}={r[BUCKET]}" for r in spots]
+    if not paths:
+        return spark.createDataFrame([], _EVENT_LOG_SCHEMA)
+    return spark.read.option("basePath", f"{target}/data").parquet(*paths).select(*EVENT_LOG_COLUMNS)
 
 
-def _merge_batch(base: DataFrame, target: str, loaded_at: dt.datetime):
+def _write_manifest(spark: SparkSession, target: str, rows: list[tuple[int, int]], batch_id: int) -> None:
+    manifest = spark.createDataFrame(rows, f"{BUCKET} int, {BATCH} int")
+    manifest.coalesce(1).write.mode("overwrite").parquet(f"{_manifest_path(target)}/written_by={batch_id}")
+
+
+def _write_buckets(rows: DataFrame, target: str, batch_id: int, buckets: int) -> None:
+    """Write rows into bucket folders; a bucket too large for one task is split across tasks."""
+    (
+        rows.withColumn(BUCKET, bucket_of(F.col("_id"), buckets))
+        .hint("rebalance", BUCKET)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(_data_path(target, batch_id))
+    )
+
+
+def initialize_latest(spark: SparkSession, base: DataFrame, target: str, buckets: int) -> None:
+    """Store ``base`` (an event log) as the first version of the bucketed latest-version table.
+
+    The manifest lists the buckets that hold rows; the list has at most ``buckets``
+    entries.
+    """
+    _write_buckets(latest_versions(base.select(*EVENT_LOG_COLUMNS)), target, BASE_BATCH, buckets)
+    stored = spark.read.parquet(_data_path(target, BASE_BATCH)).select(BUCKET).distinct().collect()
+    _write_manifest(spark, target, [(r[BUCKET], BASE_BATCH) for r in stored], BASE_BATCH)
+
+
+def _merge_batch(target: str, loaded_at: dt.datetime, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows, rejects = flatten_documents(batch, loaded_at)
         stamp = F.lit(load_id(loaded_at))
-        rows.withColumn(LOAD_ID, stamp).write.mode("overwrite").parquet(f"{target}/loads/{VERSION}={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{target}/rejects/{VERSION}={batch_id}")
-        previous = latest_version_path(spark, target, before=batch_id)
-        current = base if previous is None else spark.read.parquet(previous)
-        loaded = spark.read.parquet(f"{target}/loads/{VERSION}={batch_id}").select(*EVENT_LOG_COLUMNS)
-        merged = latest_versions(current.select(*EVENT_LOG_COLUMNS).unionByName(loaded))
-        merged.write.mode("overwrite").parquet(f"{target}/latest/{VERSION}={batch_id}")
+        rows.withColumn(LOAD_ID, stamp).write.mode("overwrite").parquet(f"{target}/loads/{BATCH}={batch_id}")
+        rejects.write.mode("overwrite").parquet(f"{target}/rejects/{BATCH}={batch_id}")
+        loaded = spark.read.parquet(f"{target}/loads/{BATCH}={batch_id}").select(*EVENT_LOG_COLUMNS)
+        touched = sorted(r[0] for r in loaded.select(bucket_of(F.col("_id"), buckets)).distinct().collect())
+        manifest = read_manifest(spark, target, before=batch_id)
+        if not touched:
+            _write_manifest(spark, target, [(r[BUCKET], r[BATCH]) for r in manifest.collect()], batch_id)
+            return
+        current = _bucket_rows(spark, target, manifest, touched)
+        _write_buckets(latest_versions(current.unionByName(loaded)), target, batch_id, buckets)
+        entries = {r[BUCKET]: r[BATCH] for r in manifest.collect()}
+        entries.update({b: batch_id for b in touched})
+        _write_manifest(spark, target, sorted(entries.items()), batch_id)
 
     return merge
 
@@ -56,11 +124,18 @@ def run_ingest_stream(
     target: str,
     checkpoint: str,
     loaded_at: dt.datetime,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Ingest every document file available under ``source`` into ``target`` and stop."""
+    """Ingest every document file available under ``source`` into ``target`` and stop.
+
+    On the first run the target starts as ``base``. ``buckets`` should grow with the
+    size of the log, so that a bucket stays a few hundred megabytes.
+    """
+    if read_manifest(spark, target) is None:
+        initialize_latest(spark, base, target, buckets)
     docs = spark.readStream.schema(RAW_DOCUMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
     query = (
-        docs.writeStream.foreachBatch(_merge_batch(base, target, loaded_at))
+        docs.writeStream.foreachBatch(_merge_batch(target, loaded_at, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -69,7 +144,9 @@ def run_ingest_stream(
     return query
 
 
-def read_latest(spark: SparkSession, target: str, base: DataFrame) -> DataFrame:
-    """The latest-version event log after the batches so far (``base`` before any)."""
-    path = latest_version_path(spark, target)
-    return (base if path is None else spark.read.parquet(path)).select(*EVENT_LOG_COLUMNS)
+def read_latest(spark: SparkSession, target: str) -> DataFrame:
+    """The latest-version event log: every bucket as the newest manifest names it."""
+    manifest = read_manifest(spark, target)
+    if manifest is None:
+        raise ValueError(f"no latest-version table at {target}")
+    return _bucket_rows(spark, target, manifest, [r[BUCKET] for r in manifest.collect()])

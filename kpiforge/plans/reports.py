@@ -13,6 +13,7 @@ from kpiforge.operators.calendar import day_calendar, zero_fill
 from kpiforge.operators.merge import report_upsert
 from kpiforge.operators.series import previous_value, running_total
 from kpiforge.plans import accounts, events, feeds, market, visitors
+from kpiforge.session import checkpoint_root
 from kpiforge.sources.tables import read_table
 
 ASSET_FLOW_COLUMNS = ("minted", "quest_burned", "dao_burned")
@@ -133,9 +134,12 @@ def derive_monthly_columns(
 
     Per metric: the month-to-date sum, the whole month's total and its change from
     the previous month. Month totals are a grouped aggregate joined back, and the
-    previous month is a join on the month shifted by one.
+    previous month is a join on the month shifted by one. The daily table (one row
+    per day) feeds three branches, so it is checkpointed once to the shared
+    checkpoint folder rather than recomputed from the event log for each.
     """
-    daily = _activity_by_day(spark, tables_dir, start, end).withColumn("month", month_start(F.col("day")))
+    checkpoint_root(spark)
+    daily = _activity_by_day(spark, tables_dir, start, end).withColumn("month", month_start(F.col("day"))).checkpoint()
     totals = daily.groupBy("month").agg(*[F.sum(m).cast("bigint").alias(f"{m}_month_total") for m in MONTHLY_METRICS])
     previous = totals.select(
         F.add_months("month", 1).alias("month"), *[F.col(f"{m}_month_total").alias(f"_{m}_previous") for m in MONTHLY_METRICS]

@@ -178,3 +178,36 @@ def test_half_month_bounds_and_sums(spark):
     assert got[(D(2024, 2, 1), 1)] == (1, 15, 15) and got[(D(2024, 2, 1), 2)] == (16, 29, 14)
     assert got[(D(2023, 2, 1), 1)] == (1, 15, 15) and got[(D(2023, 2, 1), 2)] == (16, 28, 13)
     assert got[(D(2023, 7, 1), 1)] == (1, 15, 0)
+
+
+def test_cumulative_difference_keeps_current_keys_and_negatives(spark):
+    from kpiforge.operators.series import cumulative_difference
+
+    current = spark.createDataFrame([("A", 10), ("B", 3)], "country string, visitors bigint")
+    previous = spark.createDataFrame([("A", 12), ("C", 4)], "country string, visitors bigint")
+    got = {r["country"]: r["visitors"] for r in cumulative_difference(current, previous, ["country"], "visitors").collect()}
+    assert got == {"A": -2, "B": 3}
+
+
+def test_web_report_rows(spark):
+    from kpiforge.sources.web_reports import web_report_rows
+
+    schema = (
+        "response_id bigint, rows array<struct<dimension_values: array<struct<value: string>>, "
+        "metric_values: array<struct<value: string>>>>"
+    )
+    # Made-up report responses for the test.
+    responses = spark.createDataFrame(
+        [
+            (1, [([("20240105",), ("Chile",)], [("12",)]), ([("20240105",)], [("x",)])]),
+            (2, []),
+            (3, None),
+        ],
+        schema,
+    )
+    got = sorted(
+        ((r["response_id"], r["date"], r["country"], r["new_users"])
+         for r in web_report_rows(responses, ["date", "country"], ["new_users"]).collect()),
+        key=repr,
+    )
+    assert got == sorted([(1, "20240105", None, None), (1, "20240105", "Chile", 12)], key=repr)

@@ -75,7 +75,8 @@ def merge_daily(history: DataFrame | None, fresh: DataFrame) -> DataFrame:
     return report_upsert(history, fresh, ["file", "day"], ["downloads"])
 
 
-def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kept_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracked download requests of a tables folder that the throttle keeps."""
     return throttled(tracked_entries(read_table(spark, tables_dir, "cdn_requests")))
 
 
@@ -86,17 +87,17 @@ def tracked_download_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def throttle_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracked download requests kept by the 60-second throttle."""
-    return _kept(spark, tables_dir)
+    return kept_entries(spark, tables_dir)
 
 
 def daily_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Throttled download count per tracked file and day of the year."""
-    return daily_counts(_kept(spark, tables_dir))
+    return daily_counts(kept_entries(spark, tables_dir))
 
 
 def monthly_download_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly download totals per tracked file."""
-    return monthly_totals(daily_counts(_kept(spark, tables_dir)))
+    return monthly_totals(daily_counts(kept_entries(spark, tables_dir)))
 
 
 def write_download_summaries(
@@ -115,7 +116,7 @@ def write_download_summaries(
 def download_summary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The download job end to end; returns the written summary lines read back."""
     out_dir = new_work_dir(spark, "download-summaries")
-    write_download_summaries(spark, daily_counts(_kept(spark, tables_dir)), out_dir)
+    write_download_summaries(spark, daily_counts(kept_entries(spark, tables_dir)), out_dir)
     return read_summary_lines(spark, out_dir)
 
 

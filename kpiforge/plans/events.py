@@ -153,38 +153,39 @@ def daily_metrics(staged: DataFrame, metrics: Sequence[EventMetric]) -> DataFram
     return selected.groupBy("day").agg(*[m.aggregate() for m in metrics])
 
 
-def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged event log built from the raw event log of a tables folder."""
     return staged_log(read_table(spark, tables_dir, "game_events"))
 
 
 def daily_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account-creation events per UTC day (rows, not distinct users)."""
-    return daily_metrics(_staged(spark, tables_dir), [NEW_USERS])
+    return daily_metrics(staged_events(spark, tables_dir), [NEW_USERS])
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users with a login event per UTC day."""
-    return daily_metrics(_staged(spark, tables_dir), [ACTIVE_USERS])
+    return daily_metrics(staged_events(spark, tables_dir), [ACTIVE_USERS])
 
 
 def daily_arena_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished arena matches per UTC day."""
-    return daily_metrics(_staged(spark, tables_dir), [ARENA_FINISHES])
+    return daily_metrics(staged_events(spark, tables_dir), [ARENA_FINISHES])
 
 
 def daily_reward_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arena reward quantity paid out per UTC day, over every reward item."""
-    return daily_metrics(_staged(spark, tables_dir), [REWARD_QUANTITY])
+    return daily_metrics(staged_events(spark, tables_dir), [REWARD_QUANTITY])
 
 
 def daily_ticket_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arena tickets consumed per UTC day: balance before minus after, charges negative."""
-    return daily_metrics(_staged(spark, tables_dir), [TICKET_CONSUMPTION])
+    return daily_metrics(staged_events(spark, tables_dir), [TICKET_CONSUMPTION])
 
 
 def daily_grade_ups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Character grade-ups per UTC day."""
-    return daily_metrics(_staged(spark, tables_dir), [GRADE_UPS])
+    return daily_metrics(staged_events(spark, tables_dir), [GRADE_UPS])
 
 
 def approx_active_users(staged: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
@@ -210,7 +211,7 @@ def approx_active_users(staged: DataFrame, relative_error: float = 0.01, exact_b
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily active users within about 1% (exact on small days), for very large logs."""
-    return approx_active_users(_staged(spark, tables_dir))
+    return approx_active_users(staged_events(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- items and bands
@@ -239,7 +240,7 @@ def item_sales_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Days are summed first, so each item's series holds one element per sale day.
     """
-    rows = select_rows(_staged(spark, tables_dir), [matches(presets.SHOP_BUY)], SHOP_LEAVES)
+    rows = select_rows(staged_events(spark, tables_dir), [matches(presets.SHOP_BUY)], SHOP_LEAVES)
     sales = rows.select("day", _shop_item().alias("item"), F.col("reward_quantity_leaf").alias("quantity"))
     daily = sales.groupBy("item", "day").agg(F.sum("quantity").alias("quantity"))
     return daily.groupBy("item").agg(
@@ -284,32 +285,32 @@ def _material_columns(selected: Column, prefix: str = "") -> list[Column]:
 
 def item_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily season-shop quantity per known item, 0 for items that sold nothing."""
-    rows = select_rows(_staged(spark, tables_dir), [matches(presets.SHOP_BUY)], SHOP_LEAVES)
+    rows = select_rows(staged_events(spark, tables_dir), [matches(presets.SHOP_BUY)], SHOP_LEAVES)
     return rows.groupBy("day").agg(*_item_columns(F.lit(True)))
 
 
 def pack_reveals_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters created by revealing hero packs, per UTC day and rarity band."""
-    rows = select_rows(_staged(spark, tables_dir), [matches(presets.PACK_REVEAL)], REVEAL_LEAVES)
+    rows = select_rows(staged_events(spark, tables_dir), [matches(presets.PACK_REVEAL)], REVEAL_LEAVES)
     reveals = rows.filter(_is_reveal() & (F.size(F.coalesce("created_actors_leaf", F.array())) > 0))
     return reveals.groupBy("day").agg(*_reveal_columns(F.lit(True)))
 
 
 def breeding_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity of characters obtained by breeding, per UTC day and band of the reward id."""
-    rows = select_rows(_staged(spark, tables_dir), [matches(presets.BREEDING)], BREEDING_LEAVES)
+    rows = select_rows(staged_events(spark, tables_dir), [matches(presets.BREEDING)], BREEDING_LEAVES)
     return rows.groupBy("day").agg(*_breeding_columns(F.lit(True)))
 
 
 def grade_up_consumption_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters consumed as grade-up material, per UTC day and rarity band."""
-    rows = select_rows(_staged(spark, tables_dir), [matches(presets.GRADE_UP_MATERIAL)], MATERIAL_LEAVES)
+    rows = select_rows(staged_events(spark, tables_dir), [matches(presets.GRADE_UP_MATERIAL)], MATERIAL_LEAVES)
     return rows.groupBy("day").agg(*_material_columns(F.lit(True)))
 
 
 def level_up_consumption_by_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters consumed as level-up material, per UTC day and rarity band."""
-    rows = select_rows(_staged(spark, tables_dir), [matches(presets.LEVEL_UP_MATERIAL)], MATERIAL_LEAVES)
+    rows = select_rows(staged_events(spark, tables_dir), [matches(presets.LEVEL_UP_MATERIAL)], MATERIAL_LEAVES)
     return rows.groupBy("day").agg(*_material_columns(F.lit(True)))
 
 
@@ -367,7 +368,7 @@ def activity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | None
 
 def daily_event_metrics_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
     """The daily activity job: six metrics for each day from the end of last month to ``as_of``."""
-    return activity_report(_staged(spark, tables_dir), as_of)
+    return activity_report(staged_events(spark, tables_dir), as_of)
 
 
 def item_rarity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | None = None) -> DataFrame:
@@ -390,7 +391,7 @@ def item_rarity_report(staged: DataFrame, as_of: dt.date, report: DataFrame | No
 
 def event_item_rarity_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
     """The item and rarity job for the month-to-date window of ``as_of``."""
-    return item_rarity_report(_staged(spark, tables_dir), as_of)
+    return item_rarity_report(staged_events(spark, tables_dir), as_of)
 
 
 def all_event_kpis(staged: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -30,7 +30,8 @@ def measure_or_zero_when_absent(name: str) -> Column:
     return F.when(F.map_contains_key(F.col("measures"), F.lit(name)), measure(name)).otherwise(F.lit(0.0))
 
 
-def _rows(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+def landed_feed_rows(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Typed feed rows of the landed responses, optionally of some query names only."""
     responses = read_table(spark, tables_dir, "feed_responses")
     if names is not None:
         responses = responses.filter(F.col("query_name").isin(list(names)))
@@ -44,12 +45,12 @@ def one_row_per_day(rows: DataFrame, keep: str = "first") -> DataFrame:
 
 def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed responses unwrapped into one typed row per result row."""
-    return _rows(spark, tables_dir)
+    return landed_feed_rows(spark, tables_dir)
 
 
 def feed_one_row_per_day(spark: SparkSession, tables_dir: str, keep: str = "first") -> DataFrame:
     """One feed row per query and day, as the daily feed jobs choose it."""
-    return one_row_per_day(_rows(spark, tables_dir), keep)
+    return one_row_per_day(landed_feed_rows(spark, tables_dir), keep)
 
 
 # ---------------------------------------------------------------- asset feeds
@@ -78,7 +79,7 @@ def asset_feed_values(first_rows: DataFrame) -> DataFrame:
 
 def asset_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The on-chain asset jobs: per asset query and day, flows and the carried highest price."""
-    rows = _rows(spark, tables_dir, presets.TRADED_ASSETS)
+    rows = landed_feed_rows(spark, tables_dir, presets.TRADED_ASSETS)
     return asset_feed_values(one_row_per_day(rows, "first"))
 
 
@@ -111,7 +112,7 @@ def pick_larger_source(
 
 def quest_daily_global_pick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily quest job: reconcile the daily and global quest feeds per day."""
-    rows = _rows(spark, tables_dir, [presets.QUEST_DAILY, presets.QUEST_GLOBAL])
+    rows = landed_feed_rows(spark, tables_dir, [presets.QUEST_DAILY, presets.QUEST_GLOBAL])
     return pick_larger_source(one_row_per_day(rows, "first"))
 
 
@@ -122,7 +123,7 @@ def union_max_by_day(rows: DataFrame) -> DataFrame:
 
 def quest_monthly_union_max(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
     """The monthly quest reconciliation over closed months."""
-    rows = _rows(spark, tables_dir, [presets.QUEST_DAILY, presets.QUEST_GLOBAL])
+    rows = landed_feed_rows(spark, tables_dir, [presets.QUEST_DAILY, presets.QUEST_GLOBAL])
     return union_max_by_day(window_closed_months(rows, as_of))
 
 
@@ -134,7 +135,7 @@ def previous_month_daily(rows: DataFrame, as_of: dt.date) -> DataFrame:
 
 def quest_weekly_previous_month(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
     """The monthly weekly-quest job: last month's daily weekly-quest completions."""
-    return previous_month_daily(_rows(spark, tables_dir, [presets.QUEST_WEEKLY]), as_of)
+    return previous_month_daily(landed_feed_rows(spark, tables_dir, [presets.QUEST_WEEKLY]), as_of)
 
 
 def _first_half_length(month: Column) -> Column:
@@ -175,7 +176,7 @@ def half_month_totals(
 
 def half_month_quest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Premium quest completions of every month, split into halves with true bounds."""
-    rows = _rows(spark, tables_dir, [presets.QUEST_PREMIUM])
+    rows = landed_feed_rows(spark, tables_dir, [presets.QUEST_PREMIUM])
     daily = one_row_per_day(rows, "last").select("day", _completions().alias("completions"))
     return half_month_totals(daily)
 
@@ -201,7 +202,7 @@ def quest_summary(
 def quest_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
     """Month-end quest figures: reconciled daily/global, weekly and premium half-month totals."""
     names = [presets.QUEST_DAILY, presets.QUEST_GLOBAL, presets.QUEST_WEEKLY, presets.QUEST_PREMIUM]
-    rows = _rows(spark, tables_dir, names)
+    rows = landed_feed_rows(spark, tables_dir, names)
     union_max = union_max_by_day(window_closed_months(rows.filter(F.col("query_name").isin(names[:2])), as_of))
     weekly = previous_month_daily(rows.filter(F.col("query_name") == presets.QUEST_WEEKLY), as_of)
     premium_daily = one_row_per_day(rows.filter(F.col("query_name") == presets.QUEST_PREMIUM), "last").select(
@@ -239,4 +240,4 @@ def pack_cells(rows: DataFrame, as_of: dt.date) -> DataFrame:
 
 def pack_feed_monthly_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
     """The monthly pack jobs: last month's contribution and airdrop pack counts per day."""
-    return pack_cells(_rows(spark, tables_dir, list(PACK_FEEDS)), as_of)
+    return pack_cells(landed_feed_rows(spark, tables_dir, list(PACK_FEEDS)), as_of)

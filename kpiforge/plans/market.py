@@ -59,7 +59,8 @@ def unique_transfers(transfers: DataFrame) -> DataFrame:
     return distinct_by_key(transfers, ["tx_hash", "log_index"]).withColumn("day", utc_day(F.col("block_time")))
 
 
-def _transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unique_transfer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The on-chain transfers of a tables folder, re-delivered copies counted once, with their UTC day."""
     columns = ["tx_hash", "log_index", "block_time", "asset", "kind", "quantity", "amount"]
     return unique_transfers(read_table(spark, tables_dir, "chain_transfers").select(*columns))
 
@@ -113,27 +114,27 @@ def pack_quantities(transfers: DataFrame, kind: str, packs) -> DataFrame:
 
 def asset_daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent rarity and day: minted, quest-burned and DAO-burned quantities."""
-    return flows(_transfers(spark, tables_dir))
+    return flows(unique_transfer_rows(spark, tables_dir))
 
 
 def asset_daily_high_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest unit sale price per day for the eight tradable assets."""
-    return high_prices(_transfers(spark, tables_dir))
+    return high_prices(unique_transfer_rows(spark, tables_dir))
 
 
 def high_price_carried(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published daily price per tradable asset, carrying the last sale price over quiet days."""
-    return published_prices(high_prices(_transfers(spark, tables_dir)))
+    return published_prices(high_prices(unique_transfer_rows(spark, tables_dir)))
 
 
 def pack_contributions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quantity of each contribution-reward pack type."""
-    return pack_quantities(_transfers(spark, tables_dir), "contribution", presets.CONTRIBUTION_PACKS)
+    return pack_quantities(unique_transfer_rows(spark, tables_dir), "contribution", presets.CONTRIBUTION_PACKS)
 
 
 def pack_airdrops_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quantity of each airdropped pack type."""
-    return pack_quantities(_transfers(spark, tables_dir), "airdrop", presets.AIRDROP_PACKS)
+    return pack_quantities(unique_transfer_rows(spark, tables_dir), "airdrop", presets.AIRDROP_PACKS)
 
 
 # ---------------------------------------------------------------- quests

@@ -46,7 +46,7 @@ def daily_kpi_report(
     """
     staged = events.staged_log(read_table(spark, tables_dir, "game_events"))
     event_kpis = events.all_event_kpis(staged, start, end)
-    feed_rows = feeds._rows(spark, tables_dir)
+    feed_rows = feeds.landed_feed_rows(spark, tables_dir)
     assets = _asset_columns(feeds.asset_feed_values(feeds.one_row_per_day(feed_rows.filter(F.col("query_name").isin(list(presets.TRADED_ASSETS))), "first")))
     opens = market.open_prices(market.price_points(read_table(spark, tables_dir, "price_feed")))
     price = opens.filter(F.col("asset") == F.lit(price_asset)).select("day", "open_price")
@@ -87,7 +87,7 @@ def pack_report(
 ) -> DataFrame:
     """Rank counts on the month-start row of ``as_of``'s month beside 21 daily pack quantities."""
     ranks = accounts.rank_counts(read_table(spark, tables_dir, "user_ranks"), as_of).withColumnRenamed("month", "day")
-    transfers = market._transfers(spark, tables_dir)
+    transfers = market.unique_transfer_rows(spark, tables_dir)
     contributions = market.pack_quantities(transfers, "contribution", presets.CONTRIBUTION_PACKS)
     airdrops = market.pack_quantities(transfers, "airdrop", presets.AIRDROP_PACKS)
     last = max(end, as_of.replace(day=1))

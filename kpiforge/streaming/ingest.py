@@ -3,7 +3,11 @@
 Replaces "load, then deduplicate later": each micro-batch of new document files is
 flattened, its bad documents quarantined, and merged into the latest-version table.
 
-The table is kept in hash buckets of ``_id``. A small manifest (one row per bucket)
+The table is kept in buckets of ``_id``: document ids that begin with a hex creation
+time (as generated object ids do) are bucketed by their creation day, split into a
+few hash sub-buckets, so a batch of new documents touches only recent buckets and a
+re-exported document returns to its original bucket; other ids fall into plain hash
+buckets. A small manifest (one row per bucket)
 names the batch whose folder holds each bucket's current rows. A batch rewrites
 only the buckets its documents fall into -- the previous rows of those buckets plus
 the batch, reduced to the latest versions -- into folders named by its batch id,
@@ -33,8 +37,14 @@ BASE_BATCH = -1
 
 
 def bucket_of(doc_id, buckets: int):
-    """Hash bucket of a document id."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
+    """Bucket of a document id: creation day times ``buckets`` plus a hash sub-bucket.
+
+    Ids without a leading 8-digit hex creation time get negative hash buckets.
+    """
+    spread = F.pmod(F.xxhash64(doc_id), F.lit(buckets))
+    created_day = F.floor(F.conv(F.substring(doc_id, 1, 8), 16, 10).cast("bigint") / F.lit(86_400))
+    timed = doc_id.rlike("^[0-9a-fA-F]{8}")
+    return F.when(timed, created_day * F.lit(buckets) + spread).otherwise(-1 - spread).cast("int")
 
 
 def _manifest_path(target: str) -> str:
@@ -87,8 +97,8 @@ def _write_buckets(rows: DataFrame, target: str, batch_id: int, buckets: int) ->
 def initialize_latest(spark: SparkSession, base: DataFrame, target: str, buckets: int) -> None:
     """Store ``base`` (an event log) as the first version of the bucketed latest-version table.
 
-    The manifest lists the buckets that hold rows; the list has at most ``buckets``
-    entries.
+    The manifest lists the buckets that hold rows: at most ``buckets`` per creation
+    day of the ids, plus ``buckets`` for other ids.
     """
     _write_buckets(latest_versions(base.select(*EVENT_LOG_COLUMNS)), target, BASE_BATCH, buckets)
     stored = spark.read.parquet(_data_path(target, BASE_BATCH)).select(BUCKET).distinct().collect()
@@ -124,12 +134,13 @@ def run_ingest_stream(
     target: str,
     checkpoint: str,
     loaded_at: dt.datetime,
-    buckets: int = 64,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Ingest every document file available under ``source`` into ``target`` and stop.
 
-    On the first run the target starts as ``base``. ``buckets`` should grow with the
-    size of the log, so that a bucket stays a few hundred megabytes.
+    On the first run the target starts as ``base``. ``buckets`` is the number of hash
+    sub-buckets per creation day; it should grow with the daily volume, so that a
+    bucket stays a few hundred megabytes.
     """
     if read_manifest(spark, target) is None:
         initialize_latest(spark, base, target, buckets)

@@ -66,3 +66,18 @@ def test_rerunning_a_load_adds_nothing(spark, odd_dir):
 @pytest.mark.parametrize("job,sql", [(loading.event_log_dedup, loading.EVENT_LOG_DEDUP_SQL), (loading.event_log_staging, loading.EVENT_LOG_STAGING_SQL)])
 def test_dedup_and_staging_match_reference_sql(spark, odd_dir, duck_odd, job, sql):
     assert_matches_sql(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_one_failing_database_does_not_stop_the_others(spark):
+    from pyspark.sql import functions as F
+
+    from kpiforge.sinks.event_log import append_snapshot
+
+    # Made-up documents; the "broken" source fails while it is being written.
+    good = spark.createDataFrame([('{"_id":"a1","time":"Fri Jan 5 03:04:05 UTC 2024","contents":{}}',)], "doc string")
+    broken = spark.createDataFrame([("x",)], "doc string").select(F.raise_error(F.lit("source unavailable")).cast("string").alias("doc"))
+    target = tempfile.mkdtemp(prefix="load-")
+    status = append_snapshot({"qa": broken, "production": good}, f"{target}/log", f"{target}/rejects", loading.LOADED_AT)
+    assert status["production"] == "loaded" and status["qa"].startswith("failed")
+    stored = spark.read.parquet(f"{target}/log").collect()
+    assert [(r["database"], r["_id"]) for r in stored] == [("production", "a1")]

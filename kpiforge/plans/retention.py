@@ -110,6 +110,11 @@ def retention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates(cohort_counts(_logins(spark, tables_dir)))
 
 
+def retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort matrix over all cohorts: cohort size and D+1..D+180 counts, NULL where empty."""
+    return matrix(cohort_counts(_logins(spark, tables_dir)))
+
+
 def retention_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 31), recent_days: int = 60) -> DataFrame:
     """The retention sheet: the D+1..D+180 matrix of cohorts from the last ``recent_days`` days.
 

@@ -78,3 +78,17 @@ def test_daily_kpi_report_has_every_day_and_metric(spark, odd_dir):
         for column in events.ACTIVITY_COLUMNS:
             assert by_day[day][column] == r[column]
     assert report.filter(F.col("day").isNull()).count() == 0
+
+
+def test_retention_matrix_matches_counts(spark, sf_dir):
+    from kpiforge.plans import retention
+
+    counts = {(r["cohort"], r["offset"]): r["users"] for r in retention.retention_counts(spark, sf_dir).collect()}
+    rows = retention.retention_matrix(spark, sf_dir).collect()
+    assert {r["cohort"] for r in rows} == {c for c, _ in counts}
+    for r in rows:
+        assert r["cohort_size"] == counts[(r["cohort"], 0)]
+        for offset in range(1, 181):
+            assert r[f"d{offset}"] == counts.get((r["cohort"], offset))
+    recent = retention.retention_report(spark, sf_dir).collect()
+    assert all(r["cohort"] >= dt.date(2024, 1, 31) for r in recent)

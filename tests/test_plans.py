@@ -66,3 +66,21 @@ def test_day_filters_prune_the_staged_log(spark, odd_dir):
     assert "PartitionFilters: [isnotnull(day" in plan
     expected = {r["day"]: r.asDict() for r in events.daily_event_metrics_report(spark, odd_dir).collect()}
     assert {r["day"]: r.asDict() for r in report.collect()} == expected
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from kpiforge.plans import retention
+
+    jobs = [events.daily_active_users, accounts.wallet_signups, visitors.daily_new_visitors, feeds.feed_rows, retention.retention_counts]
+
+    def rows(job):
+        df = job(spark, odd_dir)
+        columns = [c for c, kind in df.dtypes if kind != "timestamp"]
+        return sorted(map(repr, df.select(*columns).collect()))
+
+    in_utc = [rows(job) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        assert [rows(job) for job in jobs] == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kpiforge.session import shuffle_partitions
 from kpiforge.plans import events
 from kpiforge.sources.event_log import EVENT_LOG_COLUMNS, with_event_time
 
@@ -184,19 +185,29 @@ def _upsert_deltas(target: str):
 
 
 def run_daily_metrics_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, lateness: str = "20 days"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    lateness: str = "20 days",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Fold every event-log file available under ``source`` into the report at ``target`` and stop."""
+    """Fold every event-log file available under ``source`` into the report at ``target`` and stop.
+
+    The per-document state is split into ``state_partitions`` (default: the
+    cluster's parallelism) when the query first starts.
+    """
     log_stream = spark.readStream.schema(EVENT_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    query = (
-        daily_deltas(log_stream, lateness)
-        .writeStream.foreachBatch(_upsert_deltas(target))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        query = (
+            daily_deltas(log_stream, lateness)
+            .writeStream.foreachBatch(_upsert_deltas(target))
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kpiforge.session import shuffle_partitions
 from kpiforge.sinks.event_log import LOAD_ID, load_id
 from kpiforge.sources.documents import RAW_DOCUMENT_SCHEMA, flatten_documents
 from kpiforge.sources.event_log import EVENT_LOG_COLUMNS, latest_versions
@@ -135,23 +136,26 @@ def run_ingest_stream(
     checkpoint: str,
     loaded_at: dt.datetime,
     buckets: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Ingest every document file available under ``source`` into ``target`` and stop.
 
     On the first run the target starts as ``base``. ``buckets`` is the number of hash
     sub-buckets per creation day; it should grow with the daily volume, so that a
-    bucket stays a few hundred megabytes.
+    bucket stays a few hundred megabytes. ``state_partitions`` (default: the
+    cluster's parallelism) sizes the query's shuffles when it first starts.
     """
     if read_manifest(spark, target) is None:
         initialize_latest(spark, base, target, buckets)
     docs = spark.readStream.schema(RAW_DOCUMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    query = (
-        docs.writeStream.foreachBatch(_merge_batch(target, loaded_at, buckets))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        query = (
+            docs.writeStream.foreachBatch(_merge_batch(target, loaded_at, buckets))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query
 
 

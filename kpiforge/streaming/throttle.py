@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpiforge import presets
+from kpiforge.session import shuffle_partitions
 from kpiforge.plans.downloads import tracked_entries
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,22 +80,30 @@ def throttled_stream(logs: DataFrame, lateness: str = "6 hours", gap_seconds: in
 
 
 def run_throttle_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str = "6 hours"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    lateness: str = "6 hours",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process every access-log file available under ``source`` and stop.
 
     Kept entries are appended to Parquet at ``output``; progress and group state
-    live in ``checkpoint``, so a restart resumes without loss or repeats.
+    live in ``checkpoint``, so a restart resumes without loss or repeats. The state
+    is split into ``state_partitions`` (default: the cluster's parallelism) when the
+    query first starts.
     """
     logs = spark.readStream.schema(ACCESS_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    query = (
-        throttled_stream(logs, lateness)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        query = (
+            throttled_stream(logs, lateness)
+            .writeStream.format("parquet")
+            .option("path", output)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query

@@ -211,3 +211,16 @@ def test_web_report_rows(spark):
         key=repr,
     )
     assert got == sorted([(1, "20240105", None, None), (1, "20240105", "Chile", 12)], key=repr)
+
+
+def test_merges_are_idempotent_and_keep_keys_unique(spark):
+    report = spark.createDataFrame([(D(2024, 1, d), d, d * 10) for d in range(1, 6)], "day date, a bigint, b bigint")
+    updates = spark.createDataFrame([(D(2024, 1, 2), 20), (D(2024, 1, 4), None), (D(2024, 1, 9), 90)], "day date, a bigint")
+    for merge in (report_update, report_upsert):
+        once = merge(report, updates, ["day"], ["a"])
+        twice = merge(once, updates, ["day"], ["a"])
+        assert sorted(once.collect()) == sorted(twice.collect())
+        days = [r["day"] for r in once.collect()]
+        assert len(days) == len(set(days))
+    block_once = report_update_block(report, updates, ["day"], ["a"])
+    assert sorted(report_update_block(block_once, updates, ["day"], ["a"]).collect()) == sorted(block_once.collect())

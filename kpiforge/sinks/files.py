@@ -24,3 +24,11 @@ def publish_single_file(spark: SparkSession, written_dir: str, target_file: str)
     fs.mkdirs(target.getParent())
     if not fs.rename(parts[0].getPath(), target):
         raise RuntimeError(f"could not publish {target_file}")
+
+
+def partition_values(spark: SparkSession, written_dir: str, column: str) -> list[str]:
+    """Values of ``column`` among the partition folders of ``written_dir`` (a folder this run wrote)."""
+    fs, jvm = _filesystem(spark, written_dir)
+    prefix = f"{column}="
+    names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(written_dir)) if s.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.sinks.files import publish_single_file
+from kpiforge.sinks.files import partition_values, publish_single_file
 
 SUFFIX = "_Download_Count.txt"
 
@@ -43,7 +43,7 @@ def write_summary_files(spark: SparkSession, texts: DataFrame, out_dir: str, sta
     creates, then published under its final name.
     """
     texts.repartition("file").write.mode("error").partitionBy("file").text(staging_dir)
-    files = [r["file"] for r in texts.select("file").collect()]
+    files = partition_values(spark, staging_dir, "file")
     published = []
     for name in files:
         target = f"{out_dir.rstrip('/')}/{name}{SUFFIX}"

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpiforge.session import shuffle_partitions
 from kpiforge.sinks.event_log import LOAD_ID, load_id
+from kpiforge.sinks.files import partition_values
 from kpiforge.sources.documents import RAW_DOCUMENT_SCHEMA, flatten_documents
 from kpiforge.sources.event_log import EVENT_LOG_COLUMNS, latest_versions
 
@@ -102,8 +103,8 @@ def initialize_latest(spark: SparkSession, base: DataFrame, target: str, buckets
     day of the ids, plus ``buckets`` for other ids.
     """
     _write_buckets(latest_versions(base.select(*EVENT_LOG_COLUMNS)), target, BASE_BATCH, buckets)
-    stored = spark.read.parquet(_data_path(target, BASE_BATCH)).select(BUCKET).distinct().collect()
-    _write_manifest(spark, target, [(r[BUCKET], BASE_BATCH) for r in stored], BASE_BATCH)
+    stored = partition_values(spark, _data_path(target, BASE_BATCH), BUCKET)
+    _write_manifest(spark, target, [(int(b), BASE_BATCH) for b in stored], BASE_BATCH)
 
 
 def _merge_batch(target: str, loaded_at: dt.datetime, buckets: int):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 # Shape of the event log's text time: 'Fri Jan 5 03:04:05 UTC 2024'.
-EVENT_TIME_SHAPE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC [0-9]{4}$"
+EVENT_TIME_SHAPE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC [0-9]{4}$"
 # The weekday is cut off before parsing; the zone name is parsed, so the instant is exact.
 EVENT_TIME_PATTERN = "MMM d HH:mm:ss z yyyy"
 

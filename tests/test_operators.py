@@ -36,11 +36,11 @@ def test_dedup_is_idempotent_and_ignores_partitioning(spark):
 
 def test_event_time_forms(spark):
     df = spark.createDataFrame(
-        [("Fri Jan 5 03:04:05 UTC 2024",), ("Fri Jan 05 03:04:05 UTC 2024",), ("2024-01-05T03:04:05Z",), (None,)], "t string"
+        [("Fri Jan 5 03:04:05 UTC 2024",), ("Fri Jan 05 03:04:05 UTC 2024",), ("2024-01-05T03:04:05Z",), (None,), ("Xyz Jan 5 03:04:05 UTC 2024",)], "t string"
     )
     got = [r["ts"] for r in df.select(parse_event_time(F.col("t")).alias("ts")).collect()]
     expected = dt.datetime(2024, 1, 5, 3, 4, 5)
-    assert got[:2] == [expected, expected] and got[2:] == [None, None]
+    assert got[:2] == [expected, expected] and got[2:] == [None, None, None]
 
 
 def test_days_do_not_depend_on_session_zone(spark):

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import accumulate, chain
 
 import pandas as pd
 import regex
@@ -21,9 +22,12 @@ from kpiforge.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces up to this many characters are remembered, and at most so many of them.
+#: Pieces up to this many characters are remembered, and about so many of them.
 CACHED_CHARS, CACHED_PIECES = 40, 200_000
 
+#: Characters of the texts whose new pieces share one queue.
+GROUP_CHARS = 1 << 20
+
 
 class RankQueue:
     """Positions by merge rank; a bit per rank and a bit per 256 ranks mark filled buckets."""
@@ -35,25 +39,23 @@ class RankQueue:
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
+        if bucket is not None:
+            bucket.append(position)
             return
         self.buckets[rank] = [position]
         leaf = rank >> 8
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 255)
         self.top |= 1 << leaf
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank and all its positions in order."""
         leaf = (self.top & -self.top).bit_length() - 1
         low = self.leaves[leaf] & -self.leaves[leaf]
         rank = leaf << 8 | (low.bit_length() - 1)
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.leaves[leaf] ^= low
-            if not self.leaves[leaf]:
-                self.top ^= 1 << leaf
-        return rank, position
+        self.leaves[leaf] ^= low
+        if not self.leaves[leaf]:
+            self.top ^= 1 << leaf
+        return rank, sorted(self.buckets.pop(rank))
 
 
 class Codec:
@@ -65,53 +67,88 @@ class Codec:
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.seen: dict[str, list[int]] = {}
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode_texts(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each text."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= GROUP_CHARS:
+                yield from self.encode_group(group)
+                group, size = [], 0
+        yield from self.encode_group(group)
+
+    def encode_group(self, texts: list[str]) -> Iterator[list[int]]:
+        if len(self.seen) >= CACHED_PIECES:
+            self.seen.clear()
         seen = self.seen
-        for piece in self.pieces.findall(text):
-            found = seen.get(piece)
-            if found is None:
-                found = self.encode_piece(piece.encode())
-                if len(piece) <= CACHED_CHARS:
-                    if len(seen) >= CACHED_PIECES:
-                        seen.clear()
-                    seen[piece] = found
-            ids += found
-        return ids
+        split = [self.pieces.findall(text) for text in texts]
+        new = list(set().union(*split).difference(seen))
+        seen.update(zip(new, self.encode_pieces([piece.encode() for piece in new])))
+        for pieces in split:
+            yield list(chain.from_iterable(map(seen.__getitem__, pieces)))
+        for piece in new:
+            if len(piece) > CACHED_CHARS:
+                del seen[piece]
 
     def encode_piece(self, piece: bytes) -> list[int]:
+        return self.encode_pieces([piece])[0]
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of each piece. Pieces lie side by side in one queue and never merge with each other."""
         ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        n = len(piece)
-        end = list(range(1, n + 1))  # the token that starts at i ends before end[i]
-        before = list(range(-1, n))
-        waiting = [ranks.get(piece[i : i + 2]) for i in range(n - 1)] + [None]
+        whole = [ranks.get(piece) for piece in pieces]
+        split = [piece for piece, rank in zip(pieces, whole) if rank is None]
+        text = b"".join(split)
+        ends = list(accumulate(map(len, split)))
+        first = bytearray(len(text) + 1)  # marks where a piece starts, and the end
+        for start in (0, *ends):
+            first[start] = 1
+        end = list(range(1, len(text) + 2))  # the token that starts at i ends before end[i]
+        before = list(range(-1, len(text)))
+        waiting: list[int | None] = [None] * (len(text) + 1)
         queue = RankQueue()
-        for i, rank in enumerate(waiting):
-            if rank is not None:
-                queue.push(rank, i)
+        push, find = queue.push, ranks.get
+        for i in range(len(text) - 1):
+            if not first[i + 1] and (rank := find(text[i : i + 2])) is not None:
+                waiting[i] = rank
+                push(rank, i)
         while queue.top:
-            rank, i = queue.pop()
-            if waiting[i] != rank:
-                continue  # one of the pair's tokens has merged meanwhile
-            gone = end[i]
-            end[i] = after = end[gone]
-            waiting[gone] = None
-            before[after] = i
-            waiting[i] = ranks.get(piece[i : end[after]]) if after < n else None
-            if waiting[i] is not None:
-                queue.push(waiting[i], i)
-            left = before[i]
-            if left >= 0:
-                waiting[left] = ranks.get(piece[left:after])
-                if waiting[left] is not None:
-                    queue.push(waiting[left], left)
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[piece[i : end[i]]])
-            i = end[i]
-        return ids
+            rank, places = queue.pop()
+            for at, i in enumerate(places, start=1):
+                if waiting[i] != rank:
+                    continue  # one of the pair's tokens has merged meanwhile
+                gone = end[i]
+                end[i] = after = end[gone]
+                waiting[gone] = None
+                before[after] = i
+                least = rank
+                waiting[i] = new = None if first[after] else find(text[i : end[after]])
+                if new is not None:
+                    push(new, i)
+                    least = min(least, new)
+                if not first[i]:
+                    left = before[i]
+                    waiting[left] = new = find(text[left:after])
+                    if new is not None:
+                        push(new, left)
+                        least = min(least, new)
+                if least < rank:  # a lower rank has come up, which goes first
+                    for place in places[at:]:
+                        push(rank, place)
+                    break
+        found, i = [], 0
+        stops = iter(ends)
+        for rank in whole:
+            if rank is not None:
+                found.append([rank])
+                continue
+            stop, ids = next(stops), []
+            while i < stop:
+                ids.append(ranks[text[i : end[i]]])
+                i = end[i]
+            found.append(ids)
+        return found
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -134,8 +171,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        encoder = codec(rank_file)
-        return pd.Series([encoder.encode(text or "") for text in texts], dtype=object)
+        return pd.Series(list(codec(rank_file).encode_texts(text or "" for text in texts)), dtype=object)
 
     return ids(text)
 

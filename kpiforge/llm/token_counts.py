@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pandas as pd
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.bpe import CACHED_CHARS, CACHED_PIECES, SPLIT_PATTERN, Codec
+from kpiforge.llm.bpe import CACHED_CHARS, CACHED_PIECES, SPLIT_PATTERN
 from kpiforge.sources.tables import read_table
 
 CHUNK = 1 << 16
@@ -43,9 +44,11 @@ def byte_letters() -> dict[str, int]:
 class Transducer:
     """Counts the tokens of a piece byte by byte; ids must follow the order of merges."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
-        self.codec = Codec(vocabulary)
+    def __init__(self, vocabulary: dict[bytes, int], merges: Iterable[tuple[bytes, bytes]]):
+        self.tokens = vocabulary
         self.growing = {token[:end] for token in vocabulary for end in range(1, len(token))}
+        self.merged = {(vocabulary[a], vocabulary[b]): vocabulary[a + b] for a, b in merges}
+        self.parts = {token: pair for pair, token in self.merged.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.reset()
 
@@ -61,16 +64,27 @@ class Transducer:
         if found is None:
             if len(self.pairs) >= CACHED_STATES:
                 self.pairs.clear()
-            both = self.codec.tokens[before] + self.codec.tokens[token]
-            found = self.pairs[before, token] = self.codec.encode_piece(both) == [before, token]
+            found = self.pairs[before, token] = self.stay_apart(before, token)
         return found
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Undo the merges of both tokens, latest first: none of the neighbours at the border may have merged sooner."""
+        undone = len(self.tokens) + 256
+        while self.merged.get((left, right), undone) >= undone:
+            if max(left, right) not in self.parts:
+                return True
+            if left > right:
+                undone, left = left, self.parts[left][1]
+            else:  # at equal rank the left one merges first
+                undone, right = right + 1, self.parts[right][0]
+        return False
+
     def move(self, state: int, byte: int) -> tuple[int, int]:
         """The next state and the change in the number of tokens."""
         tail, history = self.states[state]
         tail += bytes([byte])
         for start, (before, count) in enumerate(history):
-            token = self.codec.ranks.get(tail[start:])
+            token = self.tokens.get(tail[start:])
             if token is not None and self.follows(before, token):
                 break
         change = count + 1
@@ -105,7 +119,8 @@ class Counter:
             for token, number in data["model"]["vocab"].items()
             if token not in special
         }
-        self.transducer = Transducer(vocabulary)
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in data["model"]["merges"])
+        self.transducer = Transducer(vocabulary, ([bytes(letters[letter] for letter in part) for part in pair] for pair in merges))
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.seen: dict[str, int] = {}

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +24,10 @@ from kpiforge.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces up to this many characters are remembered, and about so many of them.
-CACHED_CHARS, CACHED_PIECES = 40, 200_000
+CACHED_CHARS, CACHED_PIECES = 40, 60_000
 
 #: Characters of the texts whose new pieces share one queue.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 17
 
 
 class RankQueue:
@@ -67,7 +68,7 @@ class Codec:
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.seen: dict[str, list[int]] = {}
 
-    def encode_texts(self, texts: Iterable[str]) -> Iterator[list[int]]:
+    def encode_texts(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         group, size = [], 0
         for text in texts:
@@ -78,7 +79,7 @@ class Codec:
                 group, size = [], 0
         yield from self.encode_group(group)
 
-    def encode_group(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self.seen) >= CACHED_PIECES:
             self.seen.clear()
         seen = self.seen
@@ -86,7 +87,7 @@ class Codec:
         new = list(set().union(*split).difference(seen))
         seen.update(zip(new, self.encode_pieces([piece.encode() for piece in new])))
         for pieces in split:
-            yield list(chain.from_iterable(map(seen.__getitem__, pieces)))
+            yield np.fromiter(chain.from_iterable(map(seen.__getitem__, pieces)), dtype=np.int32)
         for piece in new:
             if len(piece) > CACHED_CHARS:
                 del seen[piece]
@@ -150,8 +151,8 @@ class Codec:
             found.append(ids)
         return found
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -192,7 +193,10 @@ def default_ranks() -> str:
 
 
 def encode_documents(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
-    """Documents with ``token_ids`` and the ``decoded`` bytes, which equal the text's."""
+    """Documents with ``token_ids`` and the ``decoded`` bytes, which equal the text's.
+
+    Columns of these names are replaced.
+    """
     rank_file = read_ranks(rank_path or default_ranks())
     return docs.withColumn("token_ids", encode(F.col("text"), rank_file)).withColumn(
         "decoded", decode(F.col("token_ids"), rank_file)

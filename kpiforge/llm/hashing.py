@@ -10,7 +10,7 @@ import xxhash
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 #: Words whose hash a worker remembers at most.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 class WordHashes(dict):

@@ -46,12 +46,32 @@ def test_bpe_equals_library_and_round_trips(docs, empty):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
     ranks = bpe.codec(bpe.read_ranks(path)).ranks
     library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for row in bpe.encode_documents(docs, path).collect():
+    stored_ids = bpe.decode(F.col("token_ids"), bpe.read_ranks(path))
+    for row in bpe.encode_documents(docs.withColumn("decoded", F.lit(1)), path).withColumn("again", stored_ids).collect():
         assert row.token_ids == library.encode_ordinary(row.text or "")
-        assert bytes(row.decoded).decode() == (row.text or "")
+        assert bytes(row.decoded).decode() == bytes(row.again).decode() == (row.text or "")
     assert bpe.encode_documents(empty, path).count() == 0
 
 
+def test_pieces_in_one_queue_encode_as_they_do_alone():
+    import tiktoken
+
+    ranks = bpe.codec(bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))).ranks
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(7)
+    texts = ["".join(pick.choices(letters, k=pick.randint(0, 300))) for letters in ("ab", "a", "é a", "\n \t", "thein ") for _ in range(40)]
+    assert [ids.tolist() for ids in bpe.Codec(ranks).encode_texts(texts)] == [library.encode_ordinary(text) for text in texts]
+
+
+def test_unlike_texts_of_one_bucket_all_find_their_partners(spark):
+    """Ten unlike texts and a near copy of each share a bucket; only the near copies link."""
+    words = [prose(seed, 120).split() for seed in range(20, 30)]
+    texts = [(f"{k}{copy}", " ".join([*text[:-1], text[-1] + copy])) for k, text in enumerate(words) for copy in ("", "x")]
+    frame = spark.createDataFrame(texts, "key string, text string")
+    links = near_duplicates.find_links(frame, frame.select(F.lit(1).alias("bucket"), "key"))
+    assert sorted(map(tuple, links.collect())) == [(f"{k}", f"{k}x") for k in range(10)]
+
+
 def test_token_counts_equal_library():
     from tokenizers import Tokenizer
 

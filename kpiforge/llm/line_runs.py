@@ -1,9 +1,9 @@
-"""Removal of runs of lines that repeat earlier text, found by winnowing over line hashes.
+"""Removal of runs of lines that repeat earlier text, found by hashes of runs of lines.
 
-Every stretch of lines with MIN_WORDS words has a fingerprint: its longest line, by hash
-among equals. So a repeated run of that many words shares a fingerprint with its source.
-Each fingerprint carries the lines around it; it is compared with the fingerprint's first
-place, extended both ways while the lines agree, and cut if the run has MIN_WORDS words.
+A run counts from MIN_WORDS words on. From every line, the run that just reaches them is taken
+forwards and backwards. These short runs cover any longer one, so a line belongs to a repeated
+run exactly if one of its short runs has an earlier copy. Each is compared with its own first
+place, whatever else its lines stand beside elsewhere.
 
 First means least by document id (null first), text hash and line. Lines without a word are
 passed over and stay. A word ends at a space. Null texts stay null, and rows that agree in
@@ -12,7 +12,7 @@ id and text are treated as one document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.session import new_work_dir
@@ -22,8 +22,8 @@ MIN_WORDS = 50
 DOCUMENT = ("__doc", "__text")
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """The winnowed lines of each document with the lines ``before`` (nearest first) and ``after`` them."""
+def short_runs(docs: DataFrame) -> DataFrame:
+    """The runs from ``line`` to ``last`` that just reach MIN_WORDS words, with a hash of their lines."""
     words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
     lines = (
         docs.select(F.col("doc_id").alias("__doc"), F.xxhash64("text").alias("__text"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -33,45 +33,36 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         .dropDuplicates([*DOCUMENT, "line"])
     )
     document = Window.partitionBy(*DOCUMENT)
-    ordered = document.orderBy("start")
-    item = F.struct("line", "hash", "words")
-    around = (
-        lines.withColumn("start", F.sum("words").over(document.orderBy("line")) - F.col("words"))
-        .withColumn("after", F.collect_list(item).over(ordered.rangeBetween(0, 2 * MIN_WORDS)))
-        .withColumn("before", F.reverse(F.collect_list(item).over(ordered.rangeBetween(-2 * MIN_WORDS, -1))))
+    forwards = document.orderBy("start").rangeBetween(0, MIN_WORDS - 1)
+    backwards = document.orderBy("end").rangeBetween(1 - MIN_WORDS, 0)
+    run = lambda span: F.struct(
+        F.min("line").over(span).alias("line"),
+        F.max("line").over(span).alias("last"),
+        F.sum("words").over(span).alias("words"),
+        F.xxhash64(F.collect_list("hash").over(span)).alias("run"),
     )
-    best = F.min(F.struct((-F.col("words")).alias("rank"), "hash", "line", "after", "before"))
     return (
-        around.withColumn("best", best.over(ordered.rangeBetween(0, MIN_WORDS - 1)))
-        .groupBy(*DOCUMENT, F.col("best.line").alias("line"))
-        .agg(F.first("best").alias("best"))
-        .select(*DOCUMENT, "line", "best.hash", "best.after", "best.before")
+        lines.withColumn("end", F.sum("words").over(document.orderBy("line")))
+        .withColumn("start", F.col("end") - F.col("words"))
+        .select(*DOCUMENT, run(forwards).alias("ahead"), run(backwards).alias("behind"))
+        .select(*DOCUMENT, F.inline(F.array("ahead", "behind")))
+        .where(F.col("words") >= MIN_WORDS)
+        .dropDuplicates([*DOCUMENT, "line", "last"])
     )
 
 
-def agreeing(lines: Column, others: Column) -> Column:
-    """The lines up to the first that differs from its partner."""
-    same = F.zip_with(lines, others, lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False)))
-    differs = F.array_position(same, F.lit(False)).cast("int")
-    return F.when(differs == 0, lines).otherwise(F.slice(lines, 1, F.greatest(differs - 1, F.lit(0))))
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the places of the lines that belong to a repeated run."""
+    """Per document, the places of the lines that belong to a repeated run, blank lines between them included."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "lines")
-    fingerprints(docs).write.parquet(path)
-    marks = spark.read.parquet(path)
-    place = F.struct(*DOCUMENT, "line", "after", "before")
-    sources = marks.groupBy("hash").agg(F.min(place).alias("source"), F.count("*").alias("places")).where("places > 1")
-    run = F.concat(agreeing(F.col("before"), F.col("source.before")), agreeing(F.col("after"), F.col("source.after")))
-    own = F.struct(*DOCUMENT, "line")
+    short_runs(docs).write.parquet(path)
+    runs = spark.read.parquet(path)
+    place = F.struct(*DOCUMENT, "line")
+    sources = runs.groupBy("run", "words").agg(F.min(place).alias("source"), F.count("*").alias("places")).where("places > 1")
     return (
-        marks.join(sources, "hash")
-        .where(own != F.struct(*[F.col(f"source.{name}") for name in (*DOCUMENT, "line")]))
-        .select(*DOCUMENT, run.alias("run"))
-        .where(F.aggregate("run", F.lit(0).cast("long"), lambda total, line: total + line["words"]) >= MIN_WORDS)
-        .select(*DOCUMENT, F.explode("run.line").alias("line"))
+        runs.join(sources, ["run", "words"])
+        .where(place != F.col("source"))
+        .select(*DOCUMENT, F.explode(F.sequence("line", "last")).alias("line"))
         .groupBy(*DOCUMENT)
         .agg(F.collect_set("line").alias("__lines"))
     )
@@ -81,11 +72,12 @@ def remove_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines cut from ``text``, and their number in ``n_removed_lines``."""
     found = repeated_lines(docs)
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.xxhash64("text") == F.col("__text"))
-    left = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("__lines", place))
+    lines = F.split("text", "\n")
+    left = F.filter(lines, lambda line, place: (F.trim(line) == "") | ~F.array_contains("__lines", place))
     return (
         docs.join(found, same, "left")
+        .withColumn("n_removed_lines", F.when(F.col("__lines").isNull(), 0).otherwise(F.size(lines) - F.size(left)).cast("long"))
         .withColumn("text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-        .withColumn("n_removed_lines", F.coalesce(F.size("__lines"), F.lit(0)).cast("long"))
         .drop(*DOCUMENT, "__lines")
     )
 

@@ -101,6 +101,31 @@ def test_repeated_run_is_cut_from_the_later_document(docs, empty):
     assert line_runs.remove_repeated_runs(empty).count() == 0
 
 
+def test_every_run_meets_its_own_first_copy(spark):
+    notice = prose(20, 30)
+    passage = f"{prose(21, 15)}\n{notice}\n\n{prose(22, 15)}"
+    texts = [f"{prose(23, 20)}\n{notice}\n{prose(24, 20)}", f"{prose(25, 20)}\n{passage}", f"{passage}\n{prose(26, 20)}"]
+    pick = random.Random(3)
+    lines = [prose(30 + k, size) for k, size in enumerate((5, 12, 20, 26, 48, 60))] + [" "]
+    texts += ["\n".join(pick.choices(lines, k=12)) for _ in range(30)]
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        own = [(place, line) for place, line in enumerate(text.split("\n")) if line.strip()]
+        cut = set()
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                run = tuple(line for _, line in own[start:end])
+                if sum(len(line.split()) for line in run) >= line_runs.MIN_WORDS:
+                    if run in seen:
+                        cut |= {place for place, _ in own[start:end]}
+                    seen.add(run)
+        expected[doc] = "\n".join(line for place, line in enumerate(text.split("\n")) if place not in cut), len(cut)
+    rows = spark.createDataFrame([(doc, text, "en", "e", 0) for doc, text in enumerate(texts)], SCHEMA)
+    found = {row.doc_id: (row.text, row.n_removed_lines) for row in line_runs.remove_repeated_runs(rows).collect()}
+    assert expected[2] == (f"\n{prose(26, 20)}", 3)
+    assert found == expected
+
+
 def test_decontamination_equals_brute_force(spark, docs, empty):
     words = prose(1, 200).split()
     items = [(1, " ".join(words[40:60])), (2, " ".join(words[5:8])), (3, None), (4, prose(99, 30)), (5, " ".join(words[90:99]))]

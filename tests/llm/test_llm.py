@@ -72,6 +72,27 @@ def test_unlike_texts_of_one_bucket_all_find_their_partners(spark):
     assert sorted(map(tuple, links.collect())) == [(f"{k}", f"{k}x") for k in range(10)]
 
 
+def test_drifting_texts_join_as_all_pairs_would(spark):
+    pick, rows, expected = random.Random(8), [], set()
+    for bucket in range(12):
+        words, start, chain = prose(200 + bucket, 400).split(), 0, []
+        for key in pick.sample(range(100, 1000), 8):
+            chain.append((bucket, f"{bucket}-{key}", " ".join(words[start : start + 200])))
+            start += pick.choice((18, 20, 20, 20, 24))
+        shingles = [near_duplicates.labelled_shingles(text, near_duplicates.WordHashes()) for _, _, text in chain]
+        classes = [{key} for _, key, _ in chain]
+        for k in range(8):
+            for other in range(k):
+                if near_duplicates.aligned_similarity(shingles[k], shingles[other]) >= near_duplicates.SIMILARITY:
+                    joined = classes[k] | classes[other]
+                    classes = [joined if names & joined else names for names in classes]
+        expected |= {(key, min(names)) for (_, key, _), names in zip(chain, classes) if len(names) > 1}
+        rows += chain
+    frame = spark.createDataFrame(rows, "bucket int, key string, text string")
+    links = near_duplicates.find_links(frame.select("key", "text"), frame.select("bucket", "key"))
+    assert set(map(tuple, near_duplicates.join_links(links).select("key", "label").collect())) == expected
+
+
 def test_token_counts_equal_library():
     from tokenizers import Tokenizer
 

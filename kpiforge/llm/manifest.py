@@ -121,8 +121,8 @@ def build_manifest(rows: DataFrame, source: Column, leaf: Column, order: str, ke
     gives an empty manifest. Columns of ``keep`` may have any names but those added here.
     """
     tree = F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("")).alias("tree")
-    leaves = stored(rows.select(tree, leaf.alias("leaf"), F.col(order).alias("__order"), *keep), "leaves")
-    blocks = fold_blocks(leaves, ["__order", "leaf"])
+    leaves = stored(rows.select(tree, leaf.alias("leaf"), F.col(order).alias("order"), F.struct(*keep).alias("kept")), "leaves")
+    blocks = fold_blocks(leaves, ["order", "leaf"])
     tops = stored(exchange_roots(blocks), "tops")
     subroots = tops.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("source"), F.col("root").alias("leaf"))
     source_blocks = fold_blocks(subroots, ["source"])
@@ -130,7 +130,7 @@ def build_manifest(rows: DataFrame, source: Column, leaf: Column, order: str, ke
         F.col("source").alias("tree"), F.col("leaf").alias("subroot"), "root", F.col("steps").alias("last_steps")
     )
     proven = tops.drop("root").join(sources, "tree").withColumn("steps", F.concat("steps", "last_steps")).drop("last_steps")
-    return prove_rows(blocks, proven).drop("__order")
+    return prove_rows(blocks, proven).select("kept.*", "leaf", "subroot", "root", "steps")
 
 
 def fold_proof(leaf: Column, steps: Column) -> Column:

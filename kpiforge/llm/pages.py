@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
@@ -57,6 +57,9 @@ SITE_WORDS = frozenset(
 MARKS = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.IGNORECASE)
 WORDS = regex.compile(r"[A-Za-z]+")
 
+#: Neighbouring pages that one task looks at together; those at the edges are also sent to the next group.
+GROUP = 64
+
 #: What the markup says about a line.
 SITE, UNKNOWN, ARTICLE = 0, 1, 2
 
@@ -190,11 +193,13 @@ def site_lines(pages: DataFrame) -> DataFrame:
     path = url_part(r"^[^:/?#]*://[^/?#]*([^#]*)")
     keys = pages.select("key", host.alias("host"), path.alias("path"), line_hashes("html").alias("lines"))
     places = stored(with_places(stored(keys.dropDuplicates(["key"]), "lines"), "host", ["path", "key"]), "places")
-    page = lambda name, by: places.select("host", (F.col("place") + by).alias("place"), F.struct("path", "lines").alias(name))
+    group = lambda place: F.floor(place / GROUP)
+    place, page = F.col("place"), F.struct("path", "lines")
+    order = Window.partitionBy("host", "group").orderBy("place")
     around = (
-        places.select("key", "host", "place", F.struct("path", "lines").alias("own"))
-        .join(page("before", 1), ["host", "place"], "left")
-        .join(page("after", -1), ["host", "place"], "left")
+        places.withColumn("group", F.explode(F.array_distinct(F.array(group(place - 1), group(place), group(place + 1)))))
+        .select("*", page.alias("own"), F.lag(page).over(order).alias("before"), F.lead(page).over(order).alias("after"))
+        .where(F.col("group") == group(place))
     )
     return around.select("key", lines_of_neighbour("own", "before", "after").alias("shares"))
 

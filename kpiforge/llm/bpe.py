@@ -11,20 +11,25 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from kpiforge.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces up to this many characters are remembered, and about so many of them.
-CACHED_CHARS, CACHED_PIECES = 40, 60_000
+CACHED_CHARS, CACHED_PIECES = 40, 200_000
+
+#: Texts that are encoded and handed on together.
+BATCH_TEXTS = 500
 
 #: Characters of the texts whose new pieces share one queue.
 GROUP_CHARS = 1 << 17
@@ -66,7 +71,7 @@ class Codec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(SPLIT_PATTERN)
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def encode_texts(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -85,9 +90,10 @@ class Codec:
         seen = self.seen
         split = [self.pieces.findall(text) for text in texts]
         new = list(set().union(*split).difference(seen))
-        seen.update(zip(new, self.encode_pieces([piece.encode() for piece in new])))
+        found = self.encode_pieces([piece.encode() for piece in new])
+        seen.update((piece, np.array(ids, dtype=np.int32).tobytes()) for piece, ids in zip(new, found))
         for pieces in split:
-            yield np.fromiter(chain.from_iterable(map(seen.__getitem__, pieces)), dtype=np.int32)
+            yield np.frombuffer(b"".join(map(seen.__getitem__, pieces)), dtype=np.int32)
         for piece in new:
             if len(piece) > CACHED_CHARS:
                 del seen[piece]
@@ -188,6 +194,9 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     return content(ids)
 
 
+CODED = StructType().add("token_ids", ArrayType(IntegerType())).add("decoded", BinaryType())
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -198,9 +207,19 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None) -> DataFrame
     Columns of these names are replaced.
     """
     rank_file = read_ranks(rank_path or default_ranks())
-    return docs.withColumn("token_ids", encode(F.col("text"), rank_file)).withColumn(
-        "decoded", decode(F.col("token_ids"), rank_file)
-    )
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codec(rank_file)
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
+                ids = list(known.encode_texts(text or "" for text in part["text"].to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                added = [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(map(known.decode, ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "token_ids", "decoded"])
+
+    rows = docs.drop("token_ids", "decoded")
+    return rows.mapInArrow(code, StructType([*rows.schema, *CODED]))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

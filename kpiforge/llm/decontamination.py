@@ -16,16 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.hashing import WordHashes, covered, run_hashes
+from kpiforge.llm.hashing import WordHashes, covered, run_hashes, words_of
 from kpiforge.sources.tables import read_table
 
 WINDOW, GRAM = 10, 5
-WORD = regex.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 #: Characters of benchmark text in one block, which bounds what a worker holds.
 BLOCK_CHARS = 8_000_000
@@ -33,10 +30,6 @@ BLOCK_CHARS = 8_000_000
 HITS = "struct<n_words:bigint,starts:array<int>,lengths:array<int>,items:array<string>>"
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").translate(LOWER))
-
-
 def fingerprints(hashes: np.ndarray) -> np.ndarray:
     """Places of the winnowed grams among a text's word hashes."""
     grams = run_hashes(hashes, GRAM)
@@ -52,7 +45,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[str, str]]):
         hashes = WordHashes()
-        self.windows: dict[tuple[str, ...], set[str]] = defaultdict(set)
+        self.windows: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
         marks, short = [np.empty(0, dtype=np.uint64)], defaultdict(list)
         for item, text in items:
             words = words_of(text)
@@ -67,7 +60,7 @@ class ItemIndex:
         self.marks = np.unique(np.concatenate(marks))
         self.short = {size: np.unique(np.concatenate(found)) for size, found in short.items()}
 
-    def find(self, words: list[str], hashes: np.ndarray) -> list[tuple[int, int, set[str]]]:
+    def find(self, words: list[bytes], hashes: np.ndarray) -> list[tuple[int, int, set[str]]]:
         """Start, length and items of every window that occurs among the words."""
         places = fingerprints(hashes)
         hits = places[member(run_hashes(hashes, GRAM)[places], self.marks)]

@@ -1,4 +1,4 @@
-"""Hashes of words and of runs of words, for code that works on whole texts in a task."""
+"""Words, their hashes and those of runs of words, for code that works on whole texts in a task."""
 
 from __future__ import annotations
 
@@ -13,16 +13,25 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CACHED_WORDS = 200_000
 
 
+#: A-Z as a-z; all other ASCII characters but digits and letters as a space.
+WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """A text's runs of digits, letters and characters beyond ASCII, with A-Z in lower case."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
+
+
 class WordHashes(dict):
     """64-bit hash by word, worked out at a word's first use."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        value = self[word] = xxhash.xxh3_64_intdigest(word if isinstance(word, bytes) else word.encode("utf-8", "surrogatepass"))
         return value
 
-    def of(self, words: Iterable[str]) -> np.ndarray:
+    def of(self, words: Iterable[str | bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64)
 
 

@@ -17,13 +17,13 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.llm.hashing import words_of
 from kpiforge.llm.ordering import stored
 from kpiforge.session import new_work_dir
 from kpiforge.sources.tables import read_table
@@ -39,15 +39,6 @@ NO_ID = -(1 << 63)
 
 SCALE = 1_000_000_000
 
-#: A-Z in lower case, every other ASCII character but digits and letters as a space.
-TERM_BYTES = bytes(
-    ord(chr(b).lower()) if chr(b) in ascii_uppercase else b if b > 127 or chr(b).isalnum() else 32 for b in range(256)
-)
-
-
-def terms_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").translate(TERM_BYTES).split()
-
 
 @dataclass
 class Queries:
@@ -58,7 +49,7 @@ class Queries:
     vocabulary: dict[bytes, int] = field(default_factory=dict)
 
     def add(self, item, text: str | None) -> None:
-        numbers = (self.vocabulary.setdefault(term, len(self.vocabulary)) for term in terms_of(text))
+        numbers = (self.vocabulary.setdefault(term, len(self.vocabulary)) for term in words_of(text))
         self.terms.append(Counter(numbers))
         self.ids.append(item)
 
@@ -83,7 +74,7 @@ def restricted_terms(docs: DataFrame, vocabulary) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                words = terms_of(text)
+                words = words_of(text)
                 if words:
                     found = [(numbers[term], count) for term, count in Counter(words).items() if term in numbers]
                     rows.append((doc, len(words), [t for t, _ in found], [c for _, c in found]))

@@ -30,15 +30,15 @@ def brute_throttle(entries, gap_us):
 
 
 entry_lists = st.lists(
-    st.tuples(st.sampled_from(["u1", "u2"]), st.integers(min_value=0, max_value=2 * 86_400_000_000)),
+    st.tuples(st.sampled_from(["u1", "u2"]), st.one_of(st.integers(0, 2 * 86_400_000_000), st.integers(0, 600).map(lambda s: s * 1_000_000))),
     min_size=1,
     max_size=60,
 )
 
 
 @SETTINGS
-@given(entries=entry_lists, batch=st.sampled_from([1, 2, 7, 10_000]))
-def test_throttle_equals_sequential_scan(spark, entries, batch):
+@given(entries=entry_lists, batch=st.sampled_from([1, 2, 7, 10_000]), segment=st.sampled_from([1, 2, 15]))
+def test_throttle_equals_sequential_scan(spark, entries, batch, segment):
     rows = []
     for i, (url, offset) in enumerate(entries):
         ts = BASE + dt.timedelta(microseconds=offset)
@@ -46,7 +46,7 @@ def test_throttle_equals_sequential_scan(spark, entries, batch):
     df = spark.createDataFrame(rows, "insertId string, url string, timestamp timestamp, day date")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     try:
-        got = sorted(r["insertId"] for r in throttle_dedup(df, ["url", "day"], "timestamp", "insertId", 60).collect())
+        got = sorted(r["insertId"] for r in throttle_dedup(df, ["url", "day"], "timestamp", "insertId", 60, segment).collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     brute = [(r[0], r[1], _micros(r[2]), r[3]) for r in rows]

@@ -54,11 +54,11 @@ def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 def cumulative_difference(
     current: DataFrame, previous: DataFrame, keys: Sequence[str], value: str
 ) -> DataFrame:
-    """Per key, ``value`` of the current cumulative snapshot minus the previous one.
+    """The current cumulative snapshot with ``value`` less that of the previous one.
 
     Only keys of the current snapshot appear; a key missing from the previous one
     counts from 0, and negative differences are kept.
     """
     earlier = previous.select(*keys, F.col(value).alias("_previous"))
     joined = current.join(earlier, on=list(keys), how="left")
-    return joined.select(*keys, (F.col(value) - F.coalesce(F.col("_previous"), F.lit(0))).alias(value))
+    return joined.withColumn(value, F.col(value) - F.coalesce(F.col("_previous"), F.lit(0))).select(*current.columns)

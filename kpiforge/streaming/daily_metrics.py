@@ -1,226 +1,80 @@
-"""Daily event counts and sums kept current as the event log arrives.
-
-Versions are resolved per document with state: when a newer load of a document
-arrives, the contributions of the rows it replaces are retracted and the new rows
-added, so the report equals the batch metrics over the latest versions. The
-stateful step emits per-day deltas; each micro-batch adds its deltas to the report
-and writes the result as a new report version named by the batch id, so replaying
-a batch rewrites the same version.
+"""Daily metrics of the event log, kept current as it arrives.
+
+Both jobs equal their batch twins over the newest versions, for any batch boundaries: when a
+newer version moves a document to another day, user or event kind, the old one no longer counts.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kpiforge.session import shuffle_partitions
 from kpiforge.plans import events
 from kpiforge.sources.event_log import EVENT_LOG_COLUMNS, with_event_time
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kpiforge.streaming.contributions import DailyCounters, read_report, run_counters
 
 EVENT_LOG_SCHEMA = (
     "_id string, timestamp timestamp, time string, reason string, collectionName string, nid string, contents string"
 )
-# Per-row contributions: row counts of each metric and the two sums (NULL adds nothing).
-COUNTS = ("new_users", "arena_finishes", "reward_rows", "ticket_rows", "grade_ups")
-SUMS = ("reward_quantity", "ticket_consumption")
-CONTRIBUTIONS = COUNTS + SUMS
-# Rows reach the stateful step as (_id, ts, packed): the version, the epoch day and
-# the contributions travel in one array column, since each column costs a
-# conversion per document group. Deltas leave it as (epoch day, contributions).
-PACKED = ("version", "day_number", *CONTRIBUTIONS)
-DELTA_SCHEMA = "day_number int, deltas array<bigint>"
-STATE_SCHEMA = "version bigint, expires bigint, days array<array<bigint>>"
-REPORT_COLUMNS = ("day", "new_users", "arena_finishes", "reward_quantity", "ticket_consumption", "grade_ups")
-
-
-STREAMED_METRICS = (events.NEW_USERS, events.ARENA_FINISHES, events.REWARD_QUANTITY, events.TICKET_CONSUMPTION, events.GRADE_UPS)
-
-
-def contributions(log: DataFrame) -> DataFrame:
-    """Each raw row as (_id, ts, packed): version, event day and what it adds to each metric."""
-    parsed = with_event_time(log.select(*EVENT_LOG_COLUMNS))
-    leaves = list(dict.fromkeys(leaf for m in STREAMED_METRICS for leaf in m.leaves))
-    leafed = parsed.select(
-        "_id", "timestamp", "ts", "day", "reason", "collectionName", *[events.leaf_column(n) for n in leaves]
-    )
-    valid = F.col("ts").isNotNull()
-
-    def count(metric: events.EventMetric) -> Column:
-        return F.when(valid & metric.selects(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-
-    def total(metric: events.EventMetric) -> Column:
-        return F.when(valid & metric.selects(), metric.value()).cast("bigint")
-
-    packed = F.array(
-        F.unix_micros("timestamp"),
-        F.unix_date("day").cast("bigint"),
-        count(events.NEW_USERS),
-        count(events.ARENA_FINISHES),
-        count(events.REWARD_QUANTITY),
-        count(events.TICKET_CONSUMPTION),
-        count(events.GRADE_UPS),
-        total(events.REWARD_QUANTITY),
-        total(events.TICKET_CONSUMPTION),
-    )
-    return leafed.select("_id", "ts", packed.alias("packed"))
-
-
-_DAY_MS = 86_400_000
-
-
-def _missing(value) -> bool:
-    return value is None or value != value
-
-
-def _fold(acc: dict, day, values: list) -> None:
-    """Add one row's contributions to per-day sums; a NULL sum adds nothing."""
-    current = acc.get(day)
-    if current is None:
-        acc[day] = list(values)
-        return
-    for i, v in enumerate(values):
-        if v is not None:
-            current[i] = v if current[i] is None else current[i] + v
-
-
-def _resolve_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Deltas of one document.
-
-    Rows are folded one batch at a time into per-day sums, so a document with very
-    many rows (repeated copies) never sits in memory whole; state keeps only the
-    version and its per-day sums.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    unversioned: dict = {}
-    newest, fresh = None, {}
-    for pdf in batches:
-        for packed in pdf["packed"].tolist():
-            version, day, *raw = (None if _missing(v) else int(v) for v in packed)
-            if version is None:
-                _fold(unversioned, day, raw)
-                continue
-            if newest is None or version > newest:
-                newest, fresh = version, {}
-            if version == newest:
-                _fold(fresh, day, raw)
-    deltas = [[d, *v] for d, v in unversioned.items()]
-    if newest is not None:
-        old_version, old_days = (state.get[0], state.get[2]) if state.exists else (None, [])
-        old = {r[0]: list(r[1:]) for r in (old_days or [])}
-        kept = None
-        if old_version is None or newest > old_version:
-            deltas.extend([d, *[None if v is None else -v for v in vals]] for d, vals in old.items())
-            deltas.extend([d, *v] for d, v in fresh.items())
-            kept = fresh
-        elif newest == old_version:
-            deltas.extend([d, *v] for d, v in fresh.items())
-            for d, v in fresh.items():
-                _fold(old, d, v)
-            kept = old
-        if kept is not None:
-            watermark = state.getCurrentWatermarkMs()
-            days = [d for d in kept if d is not None]
-            expires = max((max(days) + 1) * _DAY_MS if days else watermark + 1, watermark + 1)
-            state.update((newest, expires, [[d, *v] for d, v in kept.items()]))
-            state.setTimeoutTimestamp(expires)
-    rows = [r for r in deltas if r[0] is not None]
-    if rows:
-        yield pd.DataFrame({"day_number": [r[0] for r in rows], "deltas": [r[1:] for r in rows]})
-
-
-def daily_deltas(log_stream: DataFrame, lateness: str = "20 days") -> DataFrame:
-    """Per-day changes to the metrics caused by each micro-batch of the event log."""
-    rows = contributions(log_stream).withWatermark("ts", lateness)
-    packed = rows.groupBy("_id").applyInPandasWithState(
-        _resolve_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return packed.select(
-        F.date_from_unix_date("day_number").alias("day"),
-        *[F.get("deltas", i).alias(c) for i, c in enumerate(CONTRIBUTIONS)],
-    )
-
-
-def _report_path(target: str, batch_id: int) -> str:
-    return f"{target}/batch={batch_id}"
-
-
-def latest_report(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The newest stored report version (optionally older than batch ``before``)."""
-    try:
-        versions = spark.read.parquet(target)
-    except Exception:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("batch") < F.lit(before))
-    newest = versions.agg(F.max("batch")).first()[0]
-    return None if newest is None else spark.read.parquet(_report_path(target, newest))
-
-
-def _upsert_deltas(target: str):
-    def upsert(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        changes = deltas.groupBy("day").agg(*[F.sum(c).alias(c) for c in CONTRIBUTIONS])
-        previous = latest_report(spark, target, before=batch_id)
-        if previous is None:
-            merged = changes
-        else:
-            joined = previous.alias("p").join(changes.alias("c"), "day", "full_outer")
-            merged = joined.select(
-                "day", *[(F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"c.{c}"), F.lit(0))).alias(c) for c in CONTRIBUTIONS]
-            )
-        merged.write.mode("overwrite").parquet(_report_path(target, batch_id))
-
-    return upsert
+COUNTED = (events.NEW_USERS, events.ARENA_FINISHES, events.REWARD_QUANTITY, events.TICKET_CONSUMPTION, events.GRADE_UPS)
+
+
+def counted_rows(log: DataFrame, metrics: tuple[events.EventMetric, ...], key: Column, amounts: dict[str, Column]) -> DataFrame:
+    """Each row's version, event time and day, the key it counts for, and what it adds."""
+    leaves = dict.fromkeys(leaf for metric in metrics for leaf in metric.leaves)
+    parsed = with_event_time(log.select(*EVENT_LOG_COLUMNS)).select("*", *[events.leaf_column(leaf) for leaf in leaves])
+    return parsed.select("_id", F.col("timestamp").alias("version"), "ts", "day", key.alias("key"), *[c.alias(n) for n, c in amounts.items()])
+
+
+def selected(metric: events.EventMetric) -> Column:
+    return F.coalesce(metric.selects(), F.lit(False)).cast("bigint")
+
+
+def metric_rows(log: DataFrame) -> DataFrame:
+    rows = {f"{metric.name}_rows": selected(metric) for metric in COUNTED}
+    sums = {m.name: F.coalesce(F.when(m.selects(), m.value()).cast("bigint"), F.lit(0)) for m in COUNTED if m.kind == "sum"}
+    return counted_rows(log, COUNTED, F.lit(None).cast("string"), rows | sums)
+
+
+def metric_report(sums: DataFrame) -> DataFrame:
+    """One row per day that has a row of any metric."""
+    values = [F.col(m.name if m.kind == "sum" else f"{m.name}_rows").cast("bigint").alias(m.name) for m in COUNTED]
+    return sums.where(F.greatest(*[F.col(f"{m.name}_rows") for m in COUNTED]) > 0).select("day", *values)
+
+
+METRICS = DailyCounters(
+    [f"{metric.name}_rows" for metric in COUNTED] + [metric.name for metric in COUNTED if metric.kind == "sum"], metric_rows, metric_report
+)
+
+
+def login_rows(log: DataFrame) -> DataFrame:
+    login = selected(events.ACTIVE_USERS)
+    return counted_rows(log, (), F.when(login > 0, F.col("nid")), {"logins": login})
+
+
+def active_user_report(sums: DataFrame) -> DataFrame:
+    """One row per day with a login: its distinct users, unknown ones not counted."""
+    return sums.where("logins > 0").groupBy("day").agg(F.count("key").alias("active_users"))
+
+
+LOGINS = DailyCounters(["logins"], login_rows, active_user_report)
 
 
 def run_daily_metrics_stream(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    lateness: str = "20 days",
-    state_partitions: int | None = None,
+    spark: SparkSession, source: str, target: str, checkpoint: str, lateness: dt.timedelta = dt.timedelta(days=20), files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Take the event-log files that have arrived under ``source`` into the daily metrics at ``target``."""
+    return run_counters(spark, METRICS, EVENT_LOG_SCHEMA, source, target, checkpoint, lateness, files_per_batch)
+
+
+def run_active_users_stream(
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Fold every event-log file available under ``source`` into the report at ``target`` and stop.
-
-    The per-document state is split into ``state_partitions`` (default: the
-    cluster's parallelism) when the query first starts.
-    """
-    log_stream = spark.readStream.schema(EVENT_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
-        query = (
-            daily_deltas(log_stream, lateness)
-            .writeStream.foreachBatch(_upsert_deltas(target))
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    return query
-
-
-def read_daily_metrics(spark: SparkSession, target: str) -> DataFrame:
-    """The current report: one row per day that has any metric row, 0 for absent metrics."""
-    report = latest_report(spark, target)
-    if report is None:
-        raise ValueError(f"no report has been written to {target}")
-    present = report.filter(F.greatest(*[F.col(c) for c in COUNTS]) > 0)
-    return present.select(
-        "day",
-        *[F.col(c).cast("bigint").alias(c) for c in ("new_users", "arena_finishes")],
-        F.col("reward_quantity").cast("bigint"),
-        F.col("ticket_consumption").cast("bigint"),
-        F.col("grade_ups").cast("bigint"),
-    )
+    """Take the event-log files that have arrived under ``source`` into the daily active users at ``target``."""
+    return run_counters(spark, LOGINS, EVENT_LOG_SCHEMA, source, target, checkpoint, None, files_per_batch)
+
+
+read_daily_metrics = read_active_users = read_report

@@ -148,7 +148,7 @@ def run_ingest_stream(
     """
     if read_manifest(spark, target) is None:
         initialize_latest(spark, base, target, buckets)
-    docs = spark.readStream.schema(RAW_DOCUMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    docs = spark.readStream.schema(RAW_DOCUMENT_SCHEMA).parquet(source)
     with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
         query = (
             docs.writeStream.foreachBatch(_merge_batch(target, loaded_at, buckets))

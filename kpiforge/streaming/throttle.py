@@ -1,109 +1,75 @@
 """The download throttle as an incremental job over the access log as it arrives.
 
-State per (URL, day) is the last kept time plus the entries the watermark has not
-yet passed. An entry is decided only once the watermark passes it: every earlier
-entry of its group has then arrived, so the decision equals the batch throttle.
+An entry waits until the newest time seen is more than the allowed lateness after its own, as
+earlier entries may still come. Then its URL's day is decided by the same operator as in
+batch, over all of the day's entries that have waited long enough. An entry that comes later
+still opens its day again, so its decision can add rows and take others back.
+
+``entries`` holds the tracked requests, ``kept`` the kept entries of the days that a batch
+decided; of a day, the last batch's count. Nothing is held in state between batches.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import datetime as dt
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from kpiforge import presets
-from kpiforge.session import shuffle_partitions
-from kpiforge.plans.downloads import tracked_entries
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kpiforge.plans.downloads import throttled, tracked_entries
+from kpiforge.streaming.batches import batches_before, store_batch, take_arrived_files
 
 ACCESS_LOG_SCHEMA = (
     "insertId string, timestamp timestamp, resource struct<type: string>, "
     "httpRequest struct<requestMethod: string, requestUrl: string, status: int, responseSize: bigint, "
     "remoteIp: string, userAgent: string>, severity string"
 )
-OUTPUT_SCHEMA = "insertId string, url string, day date, us bigint"
-STATE_SCHEMA = "last_kept bigint, pending_ids array<string>, pending_us array<bigint>"
-_DAY_US = 86_400_000_000
-
-
-def _throttle_group(gap_us: int):
-    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        url, day = key
-        last, ids, times = None, [], []
-        if state.exists:
-            last, ids, times = state.get
-            ids, times = list(ids or []), list(times or [])
-        for pdf in batches:
-            ids.extend(pdf["insertId"].tolist())
-            times.extend(int(t) for t in pdf["us"].tolist())
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        order = sorted(range(len(ids)), key=lambda i: (times[i], ids[i]))
-        kept_ids, kept_us, rest_ids, rest_us = [], [], [], []
-        for i in order:
-            if times[i] < watermark_us:
-                if last is None or times[i] > last + gap_us:
-                    last = times[i]
-                    kept_ids.append(ids[i])
-                    kept_us.append(times[i])
-            else:
-                rest_ids.append(ids[i])
-                rest_us.append(times[i])
-        day_end_us = (pd.Timestamp(day).value // 1000) + _DAY_US
-        if not rest_ids and watermark_us >= day_end_us:
-            state.remove()
-        else:
-            state.update((last, rest_ids, rest_us))
-            next_us = min(rest_us) if rest_us else day_end_us
-            state.setTimeoutTimestamp(max(next_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if kept_ids:
-            yield pd.DataFrame({"insertId": kept_ids, "url": url, "day": day, "us": np.array(kept_us, dtype=np.int64)})
-
-    return decide
-
-
-def throttled_stream(logs: DataFrame, lateness: str = "6 hours", gap_seconds: int = presets.THROTTLE_SECONDS) -> DataFrame:
-    """Streaming throttle over an access-log stream; emits each kept entry once."""
-    entries = tracked_entries(logs.withWatermark("timestamp", lateness))
-    keyed = entries.select("insertId", "url", "day", "timestamp", F.unix_micros("timestamp").alias("us"))
-    decided = keyed.groupBy("url", "day").applyInPandasWithState(
-        _throttle_group(gap_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return decided.select("insertId", "url", "day", F.timestamp_micros("us").alias("timestamp"))
+LATENESS = dt.timedelta(hours=6)
+NEVER = dt.datetime(1970, 1, 2)
+
+
+def decided_until(spark: SparkSession, target: str, batch_id: int, lateness: dt.timedelta) -> Column:
+    """Entries before this time had waited long enough when batch ``batch_id`` began."""
+    newest = batches_before(spark, f"{target}/seen", batch_id).agg(F.max("timestamp")).first()[0] if batch_id else None
+    return F.lit(newest or NEVER) - F.lit(lateness)
+
+
+def days_of(entries: DataFrame) -> list[dt.date]:
+    return [row[0] for row in entries.select("day").distinct().collect()]
+
+
+def throttle_batch(target: str, lateness: dt.timedelta) -> Callable[[DataFrame, int], None]:
+    def take(logs: DataFrame, batch_id: int) -> None:
+        spark = logs.sparkSession
+        before = decided_until(spark, target, batch_id, lateness)
+        store_batch(logs.agg(F.max("timestamp").alias("timestamp")), f"{target}/seen", batch_id)
+        now = decided_until(spark, target, batch_id + 1, lateness)
+        fresh = tracked_entries(logs).select("insertId", "url", "day", "timestamp")
+        store_batch(fresh.sortWithinPartitions("day"), f"{target}/entries", batch_id)
+        ready = batches_before(spark, f"{target}/entries", batch_id + 1).where(F.col("timestamp") < now)
+        changed = days_of(ready.where((F.col("batch") == batch_id) | (F.col("timestamp") >= before)))
+        store_batch(throttled(ready.where(F.col("day").isin(changed))), f"{target}/kept", batch_id)
+
+    return take
 
 
 def run_throttle_stream(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    lateness: str = "6 hours",
-    state_partitions: int | None = None,
+    spark: SparkSession, source: str, target: str, checkpoint: str, lateness: dt.timedelta = LATENESS, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Process every access-log file available under ``source`` and stop.
-
-    Kept entries are appended to Parquet at ``output``; progress and group state
-    live in ``checkpoint``, so a restart resumes without loss or repeats. The state
-    is split into ``state_partitions`` (default: the cluster's parallelism) when the
-    query first starts.
-    """
-    logs = spark.readStream.schema(ACCESS_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
-        query = (
-            throttled_stream(logs, lateness)
-            .writeStream.format("parquet")
-            .option("path", output)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    return query
+    """Take the access-log files that have arrived under ``source`` into the throttled downloads at ``target``."""
+    return take_arrived_files(spark, ACCESS_LOG_SCHEMA, source, checkpoint, throttle_batch(target, lateness), files_per_batch)
+
+
+def read_kept(spark: SparkSession, target: str, ended: bool = False, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """The entries kept so far; with ``ended``, the log has ended and those still waiting are decided too."""
+    kept = spark.read.parquet(f"{target}/kept")
+    last = kept.groupBy("day").agg(F.max("batch").alias("batch"))
+    found = kept.join(F.broadcast(last), ["day", "batch"]).select("insertId", "url", "day", "timestamp")  # a row per day
+    if not ended:
+        return found
+    entries = spark.read.parquet(f"{target}/entries")
+    batches = entries.agg(F.max("batch")).first()[0] or 0
+    waiting = days_of(entries.where(F.col("timestamp") >= decided_until(spark, target, batches + 1, lateness)))
+    return found.where(~F.col("day").isin(waiting)).unionByName(throttled(entries.where(F.col("day").isin(waiting))))

@@ -193,24 +193,22 @@ def test_web_report_rows(spark):
     from kpiforge.sources.web_reports import web_report_rows
 
     schema = (
-        "response_id bigint, rows array<struct<dimension_values: array<struct<value: string>>, "
-        "metric_values: array<struct<value: string>>>>"
+        "response_id bigint, dimension_headers array<string>, metric_headers array<string>, "
+        "rows array<struct<dimension_values: array<struct<value: string>>, metric_values: array<struct<value: string>>>>"
     )
     # Made-up report responses for the test.
+    row = ([("20240105",), ("Chile",)], [("x",), ("12",)])
     responses = spark.createDataFrame(
         [
-            (1, [([("20240105",), ("Chile",)], [("12",)]), ([("20240105",)], [("x",)])]),
-            (2, []),
-            (3, None),
+            (1, ["date", "country"], ["other", "newUsers"], [row, ([("20240105",)], [("3",)]), None]),
+            (2, ["country", "country"], ["newUsers"], [row]),
+            (3, ["country"], ["newUsers"], []),
+            (4, ["country"], ["newUsers"], None),
         ],
         schema,
     )
-    got = sorted(
-        ((r["response_id"], r["date"], r["country"], r["new_users"])
-         for r in web_report_rows(responses, ["date", "country"], ["new_users"]).collect()),
-        key=repr,
-    )
-    assert got == sorted([(1, "20240105", None, None), (1, "20240105", "Chile", 12)], key=repr)
+    found = web_report_rows(responses, {"country": "country"}, {"newUsers": "new_users"})
+    assert sorted(map(tuple, found.collect())) == [(1, 0, "Chile", 12), (1, 1, None, None), (1, 2, None, None), (2, 0, "20240105", None)]
 
 
 def test_merges_are_idempotent_and_keep_keys_unique(spark):

@@ -89,3 +89,24 @@ def report_update_block(
     truncated = updates.withColumns({c: F.col(c).cast("double").cast("bigint") for c in columns})
     merged = report_update(report, truncated, keys, columns)
     return merged.withColumns({c: F.col(c).cast("bigint") for c in columns})
+
+
+def update_cells(
+    report: DataFrame, cells: DataFrame, key: str, appended: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Write single ``cells`` (key, metric, value) into a wide report; returns (report, cells written).
+
+    Exactly those cells change. A key that the report lacks is appended for the metrics in
+    ``appended``, with NULL in the other columns; all other cells of such a key are left out.
+    A NULL value writes nothing. Each cell occurs once.
+    """
+    known = report.select(key, F.lit(True).alias("_known")).distinct()
+    written = (
+        cells.where("value IS NOT NULL")
+        .join(known, key, "left")
+        .where(F.col("_known") | F.col("metric").isin(list(appended)))
+        .select(*cells.columns)
+    )
+    metrics = [name for name in report.columns if name != key]
+    value = lambda name: F.max(F.when(F.col("metric") == name, F.col("value"))).cast(report.schema[name].dataType).alias(name)
+    return report_upsert(report, written.groupBy(key).agg(*map(value, metrics)), [key], metrics), written

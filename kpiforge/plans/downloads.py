@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,11 +106,12 @@ def write_download_summaries(
 ) -> DataFrame:
     """Merge fresh daily counts into the history, recompute months and write the files.
 
-    Returns the merged daily counts. The staging folder is created fresh for this run.
+    Returns the merged daily counts. Each run has a staging folder of its own, and its files
+    take the place of those of earlier runs.
     """
     merged = merge_daily(history, daily)
     texts = summary_texts(merged, monthly_totals(merged))
-    write_summary_files(spark, texts, out_dir, f"{out_dir.rstrip('/')}/_staging")
+    write_summary_files(spark, texts, out_dir, f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}")
     return merged
 
 

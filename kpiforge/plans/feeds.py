@@ -14,6 +14,7 @@ from kpiforge.operators.calendar import day_calendar, month_calendar
 from kpiforge.operators.dedup import pick_one
 from kpiforge.operators.periods import window_closed_months, window_previous_month
 from kpiforge.operators.series import carry_forward
+from kpiforge.session import new_work_dir
 from kpiforge.sources.feeds import feed_rows as unwrap_feed_rows
 from kpiforge.sources.tables import read_table
 
@@ -44,8 +45,15 @@ def one_row_per_day(rows: DataFrame, keep: str = "first") -> DataFrame:
 
 
 def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed feed responses unwrapped into one typed row per result row."""
-    return landed_feed_rows(spark, tables_dir)
+    """Landed feed responses unwrapped into one typed row per result row.
+
+    Rows and rejects are written beside each other; returns the rows as stored.
+    """
+    rows, rejects = unwrap_feed_rows(read_table(spark, tables_dir, "feed_responses"))
+    path = new_work_dir(spark, "feed-rows")
+    rejects.write.parquet(f"{path}/rejects")
+    rows.write.parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows")
 
 
 def feed_one_row_per_day(spark: SparkSession, tables_dir: str, keep: str = "first") -> DataFrame:

@@ -54,25 +54,30 @@ def daily_open_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- transfers
 
+FLOW_KINDS = {"minted": "mint", "quest_burned": "quest_burn", "dao_burned": "dao_burn"}
+
+
 def unique_transfers(transfers: DataFrame) -> DataFrame:
     """Transfers with re-delivered copies (same tx_hash and log_index) counted once."""
     return distinct_by_key(transfers, ["tx_hash", "log_index"]).withColumn("day", utc_day(F.col("block_time")))
 
 
-def unique_transfer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The on-chain transfers of a tables folder, re-delivered copies counted once, with their UTC day."""
+def unique_transfer_rows(spark: SparkSession, tables_dir: str, *kinds: str) -> DataFrame:
+    """The on-chain transfers of the given kinds, re-delivered copies counted once, with their UTC day.
+
+    Copies agree in every column, so other kinds are left out before copies are looked for.
+    """
     columns = ["tx_hash", "log_index", "block_time", "asset", "kind", "quantity", "amount"]
-    return unique_transfers(read_table(spark, tables_dir, "chain_transfers").select(*columns))
+    return unique_transfers(read_table(spark, tables_dir, "chain_transfers").where(F.col("kind").isin(list(kinds))).select(*columns))
 
 
 def flows(transfers: DataFrame, assets=presets.AGENT_ASSETS) -> DataFrame:
     """Minted, quest-burned and DAO-burned quantity per asset and day."""
-    kinds = {"minted": "mint", "quest_burned": "quest_burn", "dao_burned": "dao_burn"}
-    rows = transfers.filter(F.col("asset").isin(list(assets)) & F.col("kind").isin(list(kinds.values())))
+    rows = transfers.filter(F.col("asset").isin(list(assets)) & F.col("kind").isin(list(FLOW_KINDS.values())))
     return rows.groupBy("asset", "day").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("kind") == F.lit(kind), F.col("quantity"))), F.lit(0)).cast("bigint").alias(name)
-            for name, kind in kinds.items()
+            for name, kind in FLOW_KINDS.items()
         ]
     )
 
@@ -114,27 +119,27 @@ def pack_quantities(transfers: DataFrame, kind: str, packs) -> DataFrame:
 
 def asset_daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent rarity and day: minted, quest-burned and DAO-burned quantities."""
-    return flows(unique_transfer_rows(spark, tables_dir))
+    return flows(unique_transfer_rows(spark, tables_dir, *FLOW_KINDS.values()))
 
 
 def asset_daily_high_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest unit sale price per day for the eight tradable assets."""
-    return high_prices(unique_transfer_rows(spark, tables_dir))
+    return high_prices(unique_transfer_rows(spark, tables_dir, "sale"))
 
 
 def high_price_carried(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published daily price per tradable asset, carrying the last sale price over quiet days."""
-    return published_prices(high_prices(unique_transfer_rows(spark, tables_dir)))
+    return published_prices(high_prices(unique_transfer_rows(spark, tables_dir, "sale")))
 
 
 def pack_contributions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quantity of each contribution-reward pack type."""
-    return pack_quantities(unique_transfer_rows(spark, tables_dir), "contribution", presets.CONTRIBUTION_PACKS)
+    return pack_quantities(unique_transfer_rows(spark, tables_dir, "contribution"), "contribution", presets.CONTRIBUTION_PACKS)
 
 
 def pack_airdrops_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quantity of each airdropped pack type."""
-    return pack_quantities(unique_transfer_rows(spark, tables_dir), "airdrop", presets.AIRDROP_PACKS)
+    return pack_quantities(unique_transfer_rows(spark, tables_dir, "airdrop"), "airdrop", presets.AIRDROP_PACKS)
 
 
 # ---------------------------------------------------------------- quests

@@ -14,6 +14,7 @@ from kpiforge.operators.merge import report_upsert
 from kpiforge.operators.series import previous_value, running_total
 from kpiforge.plans import accounts, events, feeds, market, visitors
 from kpiforge.session import checkpoint_root
+from kpiforge.sources.event_log import with_event_time
 from kpiforge.sources.tables import read_table
 
 ASSET_FLOW_COLUMNS = ("minted", "quest_burned", "dao_burned")
@@ -30,11 +31,24 @@ def _asset_columns(asset_values: DataFrame) -> DataFrame:
     return asset_values.groupBy("day").agg(*aggs)
 
 
+def reported_days(days: DataFrame, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date]:
+    """``start`` and ``end``, where they are not given the first and last ``day`` of the data; today if it has none."""
+    if start and end:
+        return start, end
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    start = start or first or end or dt.date.today()
+    return start, end or max(start, last or start)
+
+
+def event_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_event_time(read_table(spark, tables_dir, "game_events").select("time")).select("day")
+
+
 def daily_kpi_report(
     spark: SparkSession,
     tables_dir: str,
-    start: dt.date = presets.YEAR_START,
-    end: dt.date = presets.YEAR_END,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
     price_asset: str = "gem_token",
 ) -> DataFrame:
     """The whole daily KPI report: one row per day, 67 metrics.
@@ -42,8 +56,10 @@ def daily_kpi_report(
     42 event-log metrics come from one scan and one aggregate of the staged log;
     23 asset metrics from the asset feeds (prices carried within runs of days); the
     opening price of ``price_asset``; and the reconciled daily/global quest count.
-    Every source is reduced to one row per day before the joins on ``day``.
+    Every source is reduced to one row per day before the joins on ``day``. Without a range,
+    all days from the first to the last event are reported.
     """
+    start, end = reported_days(event_days(spark, tables_dir), start, end)
     staged = events.staged_log(read_table(spark, tables_dir, "game_events"))
     event_kpis = events.all_event_kpis(staged, start, end)
     feed_rows = feeds.landed_feed_rows(spark, tables_dir)
@@ -82,33 +98,38 @@ def pack_report(
     spark: SparkSession,
     tables_dir: str,
     as_of: dt.date = dt.date(2024, 4, 1),
-    start: dt.date = presets.YEAR_START,
-    end: dt.date = presets.YEAR_END,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
-    """Rank counts on the month-start row of ``as_of``'s month beside 21 daily pack quantities."""
+    """Rank counts on the month-start row of ``as_of``'s month beside 21 daily pack quantities.
+
+    Without a range, all days from the first to the last transfer of a pack are reported.
+    """
     ranks = accounts.rank_counts(read_table(spark, tables_dir, "user_ranks"), as_of).withColumnRenamed("month", "day")
-    transfers = market.unique_transfer_rows(spark, tables_dir)
+    transfers = market.unique_transfer_rows(spark, tables_dir, "contribution", "airdrop")
     contributions = market.pack_quantities(transfers, "contribution", presets.CONTRIBUTION_PACKS)
     airdrops = market.pack_quantities(transfers, "airdrop", presets.AIRDROP_PACKS)
+    start, end = reported_days(transfers, start, end)
     last = max(end, as_of.replace(day=1))
     calendar = day_calendar(spark, start, last)
     return calendar.join(ranks, "day", "left").join(contributions, "day", "left").join(airdrops, "day", "left")
 
 
-def _activity_by_day(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+def _activity_by_day(spark: SparkSession, tables_dir: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    start, end = reported_days(event_days(spark, tables_dir), start, end)
     staged = events.staged_log(read_table(spark, tables_dir, "game_events"))
     metrics = events.daily_metrics(staged.filter(F.col("day").between(F.lit(start), F.lit(end))), events.DAILY_ACTIVITY)
     return zero_fill(metrics, day_calendar(spark, start, end), ["day"], events.ACTIVITY_COLUMNS)
 
 
 def derive_daily_columns(
-    spark: SparkSession, tables_dir: str, start: dt.date = presets.YEAR_START, end: dt.date = presets.YEAR_END
+    spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
     """The daily report's derived columns for every day.
 
     Same-row ratios (NULL when the divisor is 0), running totals within each
-    calendar year, and day-over-day change. The windows run on one row per day,
-    partitioned by year.
+    calendar year, and day-over-day change, also from one year to the next. The windows
+    run on one row per day.
     """
     daily = _activity_by_day(spark, tables_dir, start, end).withColumn("year", F.year("day"))
     return daily.select(
@@ -119,8 +140,8 @@ def derive_daily_columns(
         F.try_divide(F.col("grade_ups"), F.col("active_users")).alias("grade_ups_per_active_user"),
         running_total("new_users", ["year"], "day").cast("bigint").alias("new_users_to_date"),
         running_total("reward_quantity", ["year"], "day").cast("bigint").alias("reward_quantity_to_date"),
-        (F.col("active_users") - previous_value("active_users", ["year"], "day")).alias("active_users_change"),
-        (F.col("arena_finishes") - previous_value("arena_finishes", ["year"], "day")).alias("arena_finishes_change"),
+        (F.col("active_users") - previous_value("active_users", [], "day")).alias("active_users_change"),
+        (F.col("arena_finishes") - previous_value("arena_finishes", [], "day")).alias("arena_finishes_change"),
     )
 
 
@@ -128,7 +149,7 @@ MONTHLY_METRICS = ("new_users", "arena_finishes", "reward_quantity", "ticket_con
 
 
 def derive_monthly_columns(
-    spark: SparkSession, tables_dir: str, start: dt.date = presets.YEAR_START, end: dt.date = presets.YEAR_END
+    spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
     """The monthly report's derived columns for every day.
 

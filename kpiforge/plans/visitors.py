@@ -52,7 +52,7 @@ def country_series(by_country: DataFrame) -> DataFrame:
     one-row aggregate joined on a constant key (a broadcast of one row).
     """
     known = by_country.filter(F.col("country").isNotNull())
-    last_day = known.agg(F.max("day").alias("_last")).withColumn("_k", F.lit(0))
+    last_day = by_country.agg(F.max("day").alias("_last")).withColumn("_k", F.lit(0))
     first_days = known.groupBy("country").agg(F.min("day").alias("_first")).withColumn("_k", F.lit(0))
     calendar = first_days.join(F.broadcast(last_day), "_k").select(
         "country", F.explode(F.sequence("_first", "_last")).alias("day")
@@ -116,7 +116,7 @@ FROM firsts GROUP BY 1, 2"""
 COUNTRY_VISITOR_REPORT_SQL = f"""WITH n AS ({NEW_VISITORS_BY_COUNTRY_SQL}),
 k AS (SELECT * FROM n WHERE country IS NOT NULL),
 bounds AS (SELECT country, min(day) AS first_day FROM k GROUP BY country),
-last AS (SELECT max(day) AS last_day FROM k),
+last AS (SELECT max(day) AS last_day FROM n),
 cal AS (
   SELECT country, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
   FROM bounds, last

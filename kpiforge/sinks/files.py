@@ -14,7 +14,8 @@ def _filesystem(spark: SparkSession, path: str):
 def publish_single_file(spark: SparkSession, written_dir: str, target_file: str) -> None:
     """Move the one part file of ``written_dir`` (a folder this run wrote) to ``target_file``.
 
-    Uses the Hadoop file system of the path, so it works on any shared storage.
+    An earlier file of that name is replaced in the same step. Uses the Hadoop file system
+    of the path, so it works on any shared storage.
     """
     fs, jvm = _filesystem(spark, written_dir)
     parts = [s for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(written_dir)) if s.getPath().getName().startswith("part-")]
@@ -22,8 +23,10 @@ def publish_single_file(spark: SparkSession, written_dir: str, target_file: str)
         raise RuntimeError(f"expected one part file in {written_dir}, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(target_file)
     fs.mkdirs(target.getParent())
-    if not fs.rename(parts[0].getPath(), target):
-        raise RuntimeError(f"could not publish {target_file}")
+    overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    overwrite[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(parts[0].getPath(), target, overwrite)
 
 
 def partition_values(spark: SparkSession, written_dir: str, column: str) -> list[str]:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.functions.json import is_json
 from kpiforge.functions.times import utc_timestamp
 
 # The export's fixed schema: one JSON document per row, tagged with its database.
@@ -25,7 +26,8 @@ def flatten_documents(docs: DataFrame, loaded_at: dt.datetime) -> tuple[DataFram
     parsed = docs.select("database", "doc", F.try_parse_json("doc").alias("v"))
     id_type = F.schema_of_variant(F.variant_get("v", "$._id", "variant"))
     usable = (
-        F.col("v").isNotNull()
+        is_json(F.col("doc"))
+        & F.col("v").isNotNull()
         & F.schema_of_variant("v").startswith("OBJECT")
         & F.coalesce(id_type == F.lit("STRING"), F.lit(False))
     )

@@ -61,7 +61,7 @@ def brute_feed_rows(tables_dir):
             day = _day(element.get(key))
             if day is None:
                 continue
-            measures = {k: _number(v) for k, v in element.items() if k not in DATE_KEYS}
+            measures = {k: _number(v) for k, v in element.items() if k != key}
             fetched = r["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
             rows.append((r["response_id"], r["query_name"], fetched, position, day, measures))
     return rows

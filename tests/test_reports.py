@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from kpiforge import presets
-from kpiforge.plans import accounts, events, market, reports
+from kpiforge.plans import accounts, events, feeds, market, reports
 
 
 def test_approx_active_users_within_bounds(spark, sf_dir):
@@ -34,7 +34,7 @@ def test_derived_daily_columns(spark, odd_dir):
             assert abs(r["finishes_per_active_user"] - r["arena_finishes"] / r["active_users"]) < 1e-12
         else:
             assert r["finishes_per_active_user"] is None
-        if previous is not None and previous["day"].year == year:
+        if previous is not None:
             assert r["active_users_change"] == r["active_users"] - previous["active_users"]
         previous = r
 
@@ -72,11 +72,20 @@ def test_daily_kpi_report_has_every_day_and_metric(spark, odd_dir):
     assert len(report.columns) == 68
     rows = report.collect()
     assert len(rows) == 366
-    activity = {r["day"]: r for r in events.daily_event_metrics_report(spark, odd_dir).collect()}
     by_day = {r["day"]: r for r in rows}
-    for day, r in activity.items():
-        for column in events.ACTIVITY_COLUMNS:
-            assert by_day[day][column] == r[column]
+    for job, columns in ((events.daily_event_metrics_report, events.ACTIVITY_COLUMNS), (events.event_item_rarity_report, events.ITEM_RARITY_COLUMNS)):
+        for r in job(spark, odd_dir).collect():
+            assert [by_day[r["day"]][column] for column in columns] == [r[column] for column in columns]
+    prices = {r["day"]: r["open_price"] for r in market.daily_open_price(spark, odd_dir).where("asset = 'gem_token'").collect()}
+    quests = {r["day"]: r["completions"] for r in feeds.quest_daily_global_pick(spark, odd_dir).collect()}
+    assets = {(r["query_name"], r["day"]): r for r in feeds.asset_feed_report(spark, odd_dir).collect()}
+    assert prices and assets and any(quests.values())
+    for day, row in by_day.items():
+        assert row["open_price"] == prices.get(day) and row["quest_completions"] == quests[day]
+        for asset in presets.TRADED_ASSETS:
+            for measure in ("high_price", *(reports.ASSET_FLOW_COLUMNS if asset in presets.AGENT_ASSETS else ())):
+                landed = assets.get((asset, day))
+                assert row[f"{asset}_{measure}"] == (landed[measure] if landed else None)
     assert report.filter(F.col("day").isNull()).count() == 0
 
 
@@ -91,4 +100,4 @@ def test_retention_matrix_matches_counts(spark, sf_dir):
         for offset in range(1, 181):
             assert r[f"d{offset}"] == counts.get((r["cohort"], offset))
     recent = retention.retention_report(spark, sf_dir).collect()
-    assert all(r["cohort"] >= dt.date(2024, 1, 31) for r in recent)
+    assert recent and all(r["cohort"] >= dt.date(2024, 1, 31) for r in recent)

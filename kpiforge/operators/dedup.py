@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +16,14 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     NULL version always survives and never removes another row; a row with a NULL
     key has no rivals and survives too.
 
-    The greatest version per key is found by a partial (map-side combined)
-    aggregation and joined back, rather than by a window over the key: a key that
-    holds a large share of all rows then costs one aggregated row on the small side,
-    and adaptive execution can split its partition of the large side.
+    The greatest version per key is a partial (map-side combined) aggregate. Rows are joined to
+    it by key and version together, so the versions of a key with a large share of all rows are
+    dealt to many tasks, and adaptive execution can split what is left of a large one.
     """
-    latest = (
-        df.filter(F.col(version).isNotNull())
-        .groupBy(*keys)
-        .agg(F.max(version).alias("_latest_version"))
-    )
-    joined = df.join(latest, on=list(keys), how="left")
-    survives = (
-        F.col(version).isNull()
-        | F.col("_latest_version").isNull()
-        | (F.col(version) == F.col("_latest_version"))
-    )
-    return joined.filter(survives).select(*df.columns)
+    greatest = df.filter(F.col(version).isNotNull()).groupBy(*keys).agg(F.max(version).alias(version))
+    joined = df.join(greatest.withColumn("_greatest", F.lit(True)), [*keys, version], "left")
+    alone = reduce(lambda a, b: a | b, [F.col(column).isNull() for column in (version, *keys)])
+    return joined.filter(alone | F.col("_greatest")).select(*df.columns)
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

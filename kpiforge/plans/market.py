@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge import presets
@@ -156,6 +156,49 @@ def quest_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return completions_by_day(read_table(spark, tables_dir, "quest_claims"))
 
 
+# ---------------------------------------------------------------- sales at the price of their moment
+
+SLOT_SECONDS = 3600
+
+
+def value_sales(sales: DataFrame, points: DataFrame) -> DataFrame:
+    """``sales`` (with ``block_time``) and the ``price`` of the latest of ``points`` that isn't after each; NULL before the first.
+
+    Time is cut into slots. The last price of every slot is carried on to the next, over a row
+    per slot; inside a slot, sales and points are read in order of time.
+    """
+    slot = lambda ts: F.floor(F.unix_micros(ts) / (SLOT_SECONDS * 1_000_000)).alias("slot")
+    order = F.struct("ts", "response_id", "position")
+    priced = points.where("price IS NOT NULL").select(slot(F.col("ts")), order.alias("order"), "price")
+    sold = sales.select(slot(F.col("block_time")), F.struct(F.col("block_time").alias("ts")).alias("at"), F.struct(*sales.columns).alias("sale"))
+
+    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    last = priced.groupBy("slot").agg(F.max_by("price", "order").alias("last"))
+    carried = last.join(sold.select("slot").distinct(), "slot", "full_outer").select("slot", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+
+    # Of equal times the points come first, so that a sale at a point's own time has its price.
+    both = priced.select("slot", F.col("order.ts").alias("ts"), F.lit(0).alias("kind"), "order", "price").unionByName(
+        sold.select("slot", F.col("at.ts").alias("ts"), F.lit(1).alias("kind"), "sale"), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("slot").orderBy("ts", "kind", "order").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("price", F.last("price", ignorenulls=True).over(so_far)).where("kind = 1").join(carried, "slot")
+    return found.select("sale.*", F.coalesce("price", "carried").alias("price"))
+
+
+def asset_sales_value(spark: SparkSession, tables_dir: str, token: str = "gem_token") -> DataFrame:
+    """Daily sales per asset, in tokens and in US dollars at the token price of each sale's moment."""
+    points = price_points(read_table(spark, tables_dir, "price_feed").where(F.col("asset") == token))
+    sales = value_sales(unique_transfer_rows(spark, tables_dir, "sale"), points)
+    total = lambda value, kind: F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+    return sales.groupBy("asset", "day").agg(
+        F.count("*").alias("sales"),
+        total("quantity", "bigint").alias("quantity"),
+        total("amount", "double").alias("amount_token"),
+        total(F.col("amount") * F.col("price"), "double").alias("amount_usd"),
+        F.count_if(F.col("amount").isNotNull() & F.col("price").isNull()).alias("unpriced_sales"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PRICE_TICKS_SQL = """
@@ -169,7 +212,7 @@ FROM ({PRICE_TICKS_SQL}) WHERE price IS NOT NULL GROUP BY 1, 2"""
 
 UNIQUE_TRANSFERS_SQL = """t AS (
   SELECT DISTINCT ON (tx_hash, log_index) tx_hash, log_index, asset, kind, quantity, amount,
-         CAST(block_time AS DATE) AS day
+         block_time, CAST(block_time AS DATE) AS day
   FROM chain_transfers
 )"""
 
@@ -215,3 +258,12 @@ PACK_AIRDROPS_BY_DAY_SQL = _pack_sql("airdrop", presets.AIRDROP_PACKS)
 QUEST_COMPLETIONS_SQL = """
 SELECT quest_kind, CAST(claimed_at AT TIME ZONE 'Asia/Seoul' AS DATE) AS day, CAST(count(*) AS BIGINT) AS completions
 FROM quest_claims GROUP BY 1, 2"""
+
+ASSET_SALES_VALUE_SQL = f"""WITH {UNIQUE_TRANSFERS_SQL},
+points AS (
+  SELECT ts, arg_max(price, (response_id, position)) AS price FROM ({PRICE_TICKS_SQL}) WHERE asset = 'gem_token' AND price IS NOT NULL GROUP BY ts
+),
+sales AS (SELECT t.asset, t.day, t.quantity, t.amount, p.price FROM t ASOF LEFT JOIN points p ON t.block_time >= p.ts WHERE kind = 'sale')
+SELECT asset, day, count(*) AS sales, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity, coalesce(sum(amount), 0.0) AS amount_token,
+  coalesce(sum(amount * price), 0.0) AS amount_usd, count(*) FILTER (WHERE amount IS NOT NULL AND price IS NULL) AS unpriced_sales
+FROM sales GROUP BY 1, 2"""

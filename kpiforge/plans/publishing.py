@@ -21,6 +21,7 @@ from kpiforge.functions.times import month_label
 from kpiforge.operators.merge import report_update, report_update_block, report_update_composite, report_upsert, update_cells
 from kpiforge.plans import accounts, events, feeds, market, reports, visitors
 from kpiforge.session import new_work_dir
+from kpiforge.sinks.report_csv import report_export
 
 
 @dataclass(frozen=True)
@@ -109,3 +110,64 @@ def morning_run(
         updated[name], cells = update_cells(report, spark.read.parquet(path), "day", list(EARLY_METRICS))
         written.append(cells.select(F.lit(name).alias("report"), "metric", "day", "value"))
     return updated, reduce(DataFrame.unionByName, written)
+
+
+# ---------------------------------------------------------------- the month-end run
+
+
+def month_end_cells(spark: SparkSession, tables_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
+    """Last month's figures for the reports 'quest' and 'pack', as (metric, period_start, value) cells."""
+    quests = feeds.quest_report(spark, tables_dir, as_of).select(F.col("report").alias("metric"), "period_start", F.col("completions").alias("value"))
+    packs = feeds.pack_feed_monthly_report(spark, tables_dir, as_of).select(
+        F.col("pack").alias("metric"), F.col("day").alias("period_start"), F.col("quantity").alias("value")
+    )
+    labels = [label for _, label in presets.BADGES + presets.TIERS]
+    ranks = accounts.rank_distribution_report(spark, tables_dir, as_of).unpivot(["month"], labels, "metric", "value")
+    return {"quest": quests, "pack": packs.unionByName(ranks.select("metric", F.col("month").alias("period_start"), "value"))}
+
+
+def month_end_run(
+    spark: SparkSession, tables_dir: str, as_of: dt.date, existing: dict[str, DataFrame]
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Write last month's figures into the ``existing`` reports 'quest' and 'pack' (metric, period_start, value and others).
+
+    Returns the updated reports, the cells written and those skipped because their report
+    lacks them. Only these cells change, and a NULL quantity clears the old one.
+    """
+    key = ["metric", "period_start"]
+    updated, written, skipped = {}, [], []
+    for name, cells in month_end_cells(spark, tables_dir, as_of).items():
+        path = new_work_dir(spark, f"cells-{name}")
+        cells.write.parquet(path)
+        cells, report = spark.read.parquet(path), existing[name]
+        updated[name] = report_update(report, cells, key, ["value"])
+        named = cells.select(F.lit(name).alias("report"), *key, F.col("value").cast("bigint").alias("value"))
+        written.append(named.join(report.select(*key), key, "left_semi").select(*named.columns))
+        skipped.append(named.join(report.select(*key), key, "left_anti").select(*named.columns))
+    return updated, reduce(DataFrame.unionByName, written), reduce(DataFrame.unionByName, skipped)
+
+
+# ---------------------------------------------------------------- the daily metrics as a file
+
+#: Columns of the published daily metrics under their display labels.
+ACTIVITY_LAYOUT = (
+    ("day", "Date"),
+    ("new_users", "New Users"),
+    ("active_users", "Active Users"),
+    ("arena_finishes", "Arena Finishes"),
+    ("reward_quantity", "Arena Rewards"),
+    ("ticket_consumption", "Ticket Consumption"),
+    ("grade_ups", "Grade Ups"),
+)
+
+
+def export_activity(spark: SparkSession, figures: DataFrame, folder: str) -> str:
+    """Publish daily metrics as ``daily_metrics.csv`` in ``folder``, in place of an earlier file; returns its path."""
+    return report_export(spark, figures, ACTIVITY_LAYOUT, new_work_dir(spark, "export"), f"{folder}/daily_metrics.csv", "day")
+
+
+def activity_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published file of the daily metrics, line by line."""
+    path = export_activity(spark, events.daily_event_metrics_report(spark, tables_dir), new_work_dir(spark, "published"))
+    text = spark.read.text(path, wholetext=True).select(F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("lines"))
+    return text.select(F.posexplode("lines").alias("place", "line")).select((F.col("place") + 1).alias("line_no"), "line")

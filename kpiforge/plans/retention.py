@@ -125,6 +125,34 @@ def retention_report(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.d
     return window_trailing_days(full, as_of, recent_days, day="cohort")
 
 
+def monthly_lifecycle(login_days: DataFrame) -> DataFrame:
+    """Per month, its active users split into new, retained and returning ones, and those lost since the month before.
+
+    Every active month of a user counts once for itself and, if the user then stays away, once
+    for the month after as lost. Months without users have zeros.
+    """
+    months = login_days.select("user", F.trunc("day", "month").alias("month")).distinct()
+    user = Window.partitionBy("user").orderBy("month")
+    before, after = F.lag("month").over(user), F.lead("month").over(user)
+    next_month = F.add_months("month", 1)
+    kind = F.when(before.isNull(), "new_users").when(F.add_months(before, 1) == F.col("month"), "retained_users").otherwise("returning_users")
+    lost = F.when(after.isNull() | (after > next_month), next_month)
+    steps = months.select("month", kind.alias("kind"), lost.alias("lost")).select(
+        F.inline(F.array(F.struct("month", "kind"), F.struct(F.col("lost").alias("month"), F.lit("lost_users").alias("kind"))))
+    )
+    kinds = ["new_users", "retained_users", "returning_users", "lost_users"]
+    counts = steps.where("month IS NOT NULL").groupBy("month").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds])
+    span = months.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    filled = calendar.join(counts, "month", "left").na.fill(0)
+    return filled.select("month", (F.col("new_users") + F.col("retained_users") + F.col("returning_users")).alias("active_users"), *kinds)
+
+
+def player_lifecycle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly active players: new, retained, returning, and lost since the month before."""
+    return monthly_lifecycle(logins(read_table(spark, tables_dir, "game_log")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LOGINS_SQL = """logins AS (
@@ -146,3 +174,20 @@ RETENTION_RATES_SQL = f"""WITH c AS ({RETENTION_COUNTS_SQL}),
 s AS (SELECT cohort, users AS size FROM c WHERE "offset" = 0)
 SELECT c.cohort, c."offset", c.users, c.users / s.size AS rate
 FROM c JOIN s USING (cohort) WHERE c."offset" BETWEEN 1 AND 180"""
+
+PLAYER_LIFECYCLE_REPORT_SQL = f"""WITH {LOGINS_SQL},
+m AS (SELECT DISTINCT user, CAST(date_trunc('month', day) AS DATE) AS month FROM logins),
+f AS (SELECT user, min(month) AS first FROM m GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+a AS (
+  SELECT m.month, count(*) AS active_users, count(*) FILTER (WHERE f.first = m.month) AS new_users,
+    count(*) FILTER (WHERE p.user IS NOT NULL) AS retained_users, count(*) FILTER (WHERE f.first < m.month AND p.user IS NULL) AS returning_users
+  FROM m JOIN f USING (user) LEFT JOIN m p ON p.user = m.user AND p.month = m.month - INTERVAL 1 MONTH GROUP BY 1
+),
+l AS (
+  SELECT CAST(m.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS lost_users
+  FROM m LEFT JOIN m n ON n.user = m.user AND n.month = m.month + INTERVAL 1 MONTH WHERE n.user IS NULL GROUP BY 1
+)
+SELECT month, coalesce(active_users, 0) AS active_users, coalesce(new_users, 0) AS new_users, coalesce(retained_users, 0) AS retained_users,
+  coalesce(returning_users, 0) AS returning_users, coalesce(lost_users, 0) AS lost_users
+FROM cal LEFT JOIN a USING (month) LEFT JOIN l USING (month)"""

@@ -211,6 +211,23 @@ def test_web_report_rows(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 0, "Chile", 12), (1, 1, None, None), (1, 2, None, None), (2, 0, "20240105", None)]
 
 
+def test_dedup_latest_deals_a_busy_key_to_many_tasks(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") % 5 > 0, "busy").otherwise(F.col("id").cast("string")).alias("key"), F.col("id").alias("version"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = dedup_latest(rows, ["key"], "version")
+        assert plan.count() == 2_001
+        joined = plan._jdf.queryExecution().executedPlan().toString()
+        per_task = rows.repartition("key", "version").where("key = 'busy'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin [key" in joined and joined.count("hashpartitioning(key#") >= 2
+    assert "version#" in joined.split("hashpartitioning(")[1].split(")")[0]
+    assert len(per_task) == 8 and max(row["count"] for row in per_task) < 2_000
+
+
 def test_merges_are_idempotent_and_keep_keys_unique(spark):
     report = spark.createDataFrame([(D(2024, 1, d), d, d * 10) for d in range(1, 6)], "day date, a bigint, b bigint")
     updates = spark.createDataFrame([(D(2024, 1, 2), 20), (D(2024, 1, 4), None), (D(2024, 1, 9), 90)], "day date, a bigint")

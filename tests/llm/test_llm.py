@@ -237,3 +237,12 @@ def test_token_files_give_back_ids(spark, docs, empty):
         assert (row.start, np.frombuffer(row.ids, "<u4").tolist()) == (start, ids)
         start += len(ids)
     assert token_files.read_token_files(token_files.write_token_files(empty, new_work_dir(spark, "test"), path)).count() == 0
+
+
+def test_quality_keeps_or_replaces_columns_of_its_own_names(docs):
+    clashing = docs.withColumns({"n_words": F.lit("mine"), "upper": F.lit(1), "kept": F.lit("also")})
+    judged = quality.judge_quality(clashing)
+    assert sorted(judged.columns) == sorted({*docs.columns, "upper", *quality.VERDICT_COLUMNS})
+    left = quality.drop_poor_quality(clashing)
+    assert left.columns == clashing.columns and {(row.n_words, row.kept) for row in left.collect()} <= {("mine", "also")}
+    assert left.count() == judged.where("kept").count() > 0

@@ -9,14 +9,14 @@ from kpiforge.llm.bpe import encode_documents
 from kpiforge.llm.decontamination import mark_contaminated
 from kpiforge.llm.line_runs import remove_repeated_runs
 from kpiforge.llm.near_duplicates import drop_near_duplicates
-from kpiforge.llm.quality import judge_quality
+from kpiforge.llm.quality import drop_poor_quality
 from kpiforge.session import new_work_dir
 from kpiforge.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return drop_poor_quality(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

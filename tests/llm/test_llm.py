@@ -68,8 +68,8 @@ def test_unlike_texts_of_one_bucket_all_find_their_partners(spark):
     words = [prose(seed, 120).split() for seed in range(20, 30)]
     texts = [(f"{k}{copy}", " ".join([*text[:-1], text[-1] + copy])) for k, text in enumerate(words) for copy in ("", "x")]
     frame = spark.createDataFrame(texts, "key string, text string")
-    links = near_duplicates.find_links(frame, frame.select(F.lit(1).alias("bucket"), "key"))
-    assert sorted(map(tuple, links.collect())) == [(f"{k}", f"{k}x") for k in range(10)]
+    labels = near_duplicates.classes_of(frame, frame.select(F.lit(1).alias("bucket"), "key"))
+    assert sorted(map(tuple, labels.collect())) == sorted((f"{k}{copy}", f"{k}") for k in range(10) for copy in ("", "x"))
 
 
 def test_drifting_texts_join_as_all_pairs_would(spark):
@@ -89,8 +89,8 @@ def test_drifting_texts_join_as_all_pairs_would(spark):
         expected |= {(key, min(names)) for (_, key, _), names in zip(chain, classes) if len(names) > 1}
         rows += chain
     frame = spark.createDataFrame(rows, "bucket int, key string, text string")
-    links = near_duplicates.find_links(frame.select("key", "text"), frame.select("bucket", "key"))
-    assert set(map(tuple, near_duplicates.join_links(links).select("key", "label").collect())) == expected
+    labels = near_duplicates.classes_of(frame.select("key", "text"), frame.select("bucket", "key"))
+    assert set(map(tuple, labels.collect())) == expected
 
 
 def test_token_counts_equal_library():

@@ -178,6 +178,27 @@ def test_quality_rejects_noise_and_keeps_prose(spark, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_quality_tells_words_in_their_order_from_shuffled_ones(spark):
+    """Sentences made up from a few hundred set phrases, and the same words in random order."""
+    pick = random.Random(7)
+    phrases = [prose(1000 + i, 6) for i in range(300)]
+    texts = [" ".join(pick.sample(phrases, 40)) for _ in range(80)]
+    words = texts[0].split()
+    pick.shuffle(words)
+    rows = [(i, text, "en", "e", 0) for i, text in enumerate([*texts, " ".join(words)])]
+    rows += [(200 + i, text, "fr", "e", 0) for i, text in enumerate(texts[:1])]
+    found = {row.doc_id: row for row in quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].kept for i in range(80)) and not found[80].kept and not found[80].base_failed
+    assert found[200].log_perplexity > 1.5 * found[0].log_perplexity  # another language has none of its pairs
+
+
+def test_every_character_has_its_own_spelling():
+    table = quality.symbol_table()
+    assert table[table != quality.NO_SYMBOL].max() < 1 << quality.SYMBOL_BITS
+    alike = {bytes(symbols) for unit, symbols in enumerate(table) if unit not in (9, 10, 11, 12, 13)}
+    assert len(alike) == (1 << 16) - 5
+
+
 def test_model_probabilities_sum_to_one():
     keys, counts = np.unique(quality.ngram_keys(prose(3, 400)), return_counts=True)
     model = quality.KneserNey(keys, counts)

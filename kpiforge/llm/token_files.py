@@ -12,10 +12,13 @@ a repeated task leaves no wrong data. Null texts have the end id alone.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,27 @@ from kpiforge.sources.tables import read_table
 SEQUENCE = 2048
 FILE_TOKENS = 1 << 23
 END_ID = 2
+
+#: Words whose ids a worker remembers, about.
+REMEMBERED_WORDS = 1_000_000
+
+WORD, SPACE = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"\s")
+
+#: Settings of tokenizers that take white space of any length as one space, and then drop it between words.
+SPACES_JOINED = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+SPACES_DROPPED = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
 LISTED = "part int, file string, before bigint, n_tokens bigint"
 
 
@@ -42,8 +66,70 @@ def load_tokenizer(content: str):
     return Tokenizer.from_str(content)
 
 
+def words_stand_alone(content: str) -> bool:
+    """Whether a tokenizer gives a text the ids of its words one after another, white space having none."""
+    settings = json.loads(content)
+    return (
+        settings["normalizer"] == SPACES_JOINED
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == SPACES_DROPPED
+        and not any(settings[name] for name in ("truncation", "padding", "post_processor"))
+        and not settings["model"].get("dropout")
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] or SPACE.search(token["content"]) for token in settings["added_tokens"])
+    )
+
+
+class WordPlaces(dict):
+    """Number of each word, by first use."""
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        return place
+
+
+class WordIds:
+    """Ids of words, each encoded by the tokenizer at its first use."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.places, self.ids, self.starts = WordPlaces(), np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        found = [one.ids for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
+
+    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        """Ids of each text and the end id."""
+        if len(self.places) > REMEMBERED_WORDS:
+            self.forget()
+        known = len(self.starts) - 1
+        split = [np.array([self.places[word] for word in WORD.findall(text)], dtype=np.int64) for text in texts]
+        if len(self.places) > known:
+            self.learn(list(islice(reversed(self.places), len(self.places) - known))[::-1])
+        result = []
+        for places in split:
+            starts = self.starts[places]
+            sizes = self.starts[places + 1] - starts
+            ends = np.cumsum(sizes)
+            size = int(ends[-1]) if len(ends) else 0
+            ids = np.full(size + 1, end_id, dtype=np.uint32)
+            ids[:size] = self.ids[np.arange(size) + np.repeat(starts - ends + sizes, sizes)]
+            result.append(ids)
+        return result
+
+
+@lru_cache(maxsize=2)
+def word_ids(content: str) -> WordIds | None:
+    return WordIds(load_tokenizer(content)) if words_stand_alone(content) else None
+
+
 def encode_texts(content: str, texts: list[str], end_id: int) -> list[np.ndarray]:
-    """Ids of each text and the end id; long batches go to the tokenizer in parts."""
+    """Ids of each text and the end id, word by word if that gives the same; long batches go to the tokenizer in parts."""
+    if known := word_ids(content):
+        return known.encode(texts, end_id)
     tokenizer, ids = load_tokenizer(content), []
     for start in range(0, len(texts), 64):
         found = tokenizer.encode_batch_fast(texts[start : start + 64], add_special_tokens=False)

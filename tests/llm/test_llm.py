@@ -260,6 +260,21 @@ def test_token_files_give_back_ids(spark, docs, empty):
     assert token_files.read_token_files(token_files.write_token_files(empty, new_work_dir(spark, "test"), path)).count() == 0
 
 
+def test_words_encode_as_they_do_in_their_text():
+    """Texts made up from odd characters, among them all kinds of white space and combining marks."""
+    from tokenizers import Tokenizer
+
+    path, pick = os.path.join(TOKENIZERS, "word_bpe_49k.json"), random.Random(11)
+    with open(path, encoding="utf-8") as file:
+        content = file.read()
+    library, known = Tokenizer.from_file(path), token_files.word_ids(content)
+    parts = [*" \n\t\r\x0b\x0c\x1c\x1f\x85\xa0\u2028\u3000\u200b", *"aAeEİßΣσς'’.,-19²\u0301\u0323\u1100\u1161中🎉\0", "'s", "'RE", "the", "<|endoftext|>", "</w>"]
+    texts = ["", " ", *("".join(pick.choices(parts, k=pick.randint(1, 30))) for _ in range(5000))]
+    for text, ids in zip(texts, known.encode(texts, 2)):
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
+    assert not token_files.words_stand_alone(content.replace('"Removed"', '"Isolated"'))
+
+
 def test_quality_keeps_or_replaces_columns_of_its_own_names(docs):
     clashing = docs.withColumns({"n_words": F.lit("mine"), "upper": F.lit(1), "kept": F.lit("also")})
     judged = quality.judge_quality(clashing)

@@ -18,7 +18,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,9 @@ END_ID = 2
 #: Words whose ids a worker remembers, about.
 REMEMBERED_WORDS = 1_000_000
 
+#: New words that the tokenizer gets as one text.
+JOINED_WORDS = 256
+
 WORD, SPACE = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"\s")
 
 #: Settings of tokenizers that take white space of any length as one space, and then drop it between words.
@@ -86,6 +89,14 @@ class WordPlaces(dict):
         return place
 
 
+def extended(array: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
+    """``array`` with ``new`` after its ``used`` values; it is copied only when it is full, to twice its size."""
+    if used + len(new) > len(array):
+        array = np.concatenate([array[:used], np.zeros(used + len(new), dtype=array.dtype)])
+    array[used : used + len(new)] = new
+    return array
+
+
 class WordIds:
     """Ids of words, each encoded by the tokenizer at its first use."""
 
@@ -94,21 +105,29 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.places, self.ids, self.starts = WordPlaces(), np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        self.places, self.known = WordPlaces(), 0
+        self.ids, self.starts = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
     def learn(self, words: list[str]) -> None:
-        found = [one.ids for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
+        """Encode new words, many as one text, since a call costs more than a word; each id's offset tells its word."""
+        parts = [words[start : start + JOINED_WORDS] for start in range(0, len(words), JOINED_WORDS)]
+        found = self.tokenizer.encode_batch([" ".join(part) for part in parts], add_special_tokens=False)
+        for part, one in zip(parts, found):
+            ends = np.cumsum(np.fromiter(map(len, part), dtype=np.int64) + 1)
+            offsets = np.fromiter((start for start, _ in one.offsets), dtype=np.int64)
+            sizes = np.bincount(np.searchsorted(ends, offsets, side="right"), minlength=len(part))
+            used = int(self.starts[self.known])
+            self.ids = extended(self.ids, used, np.array(one.ids, dtype=np.uint32))
+            self.starts = extended(self.starts, self.known + 1, used + np.cumsum(sizes))
+            self.known += len(part)
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """Ids of each text and the end id."""
         if len(self.places) > REMEMBERED_WORDS:
             self.forget()
-        known = len(self.starts) - 1
-        split = [np.array([self.places[word] for word in WORD.findall(text)], dtype=np.int64) for text in texts]
-        if len(self.places) > known:
-            self.learn(list(islice(reversed(self.places), len(self.places) - known))[::-1])
+        split = [np.fromiter(map(self.places.__getitem__, WORD.findall(text)), dtype=np.int64) for text in texts]
+        if len(self.places) > self.known:
+            self.learn(list(islice(reversed(self.places), len(self.places) - self.known))[::-1])
         result = []
         for places in split:
             starts = self.starts[places]

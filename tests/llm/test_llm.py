@@ -275,6 +275,21 @@ def test_words_encode_as_they_do_in_their_text():
     assert not token_files.words_stand_alone(content.replace('"Removed"', '"Isolated"'))
 
 
+def test_new_words_go_to_the_tokenizer_together():
+    path, given = os.path.join(TOKENIZERS, "word_bpe_49k.json"), []
+    with open(path, encoding="utf-8") as file:
+        library = token_files.load_tokenizer(file.read())
+
+    class Counted:
+        def __getattr__(self, name):
+            return lambda texts, **options: given.extend(texts) or getattr(library, name)(texts, **options)
+
+    text = " ".join(f"word{n}" for n in range(2000))
+    found = token_files.WordIds(Counted()).encode([text, text], 2)
+    assert [ids.tolist() for ids in found] == [[*library.encode(text, add_special_tokens=False).ids, 2]] * 2
+    assert len(given) < 20
+
+
 def test_quality_keeps_or_replaces_columns_of_its_own_names(docs):
     clashing = docs.withColumns({"n_words": F.lit("mine"), "upper": F.lit(1), "kept": F.lit("also")})
     judged = quality.judge_quality(clashing)

@@ -26,6 +26,9 @@ from kpiforge.streaming.batches import batches_before, store_batch, take_arrived
 #: Days of creation up to which a batch reads only the stored documents created on its own documents' days.
 FILTERED_DAYS = 400
 
+#: Rows of a batch whose newest versions one task finds, about; larger batches take more tasks, not more memory.
+TASK_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class DailyCounters:
@@ -78,7 +81,7 @@ def apply_batch(counters: DailyCounters, target: str, lateness: dt.timedelta | N
             known = known_contributions(spark, f"{target}/documents", fresh, batch_id).select(*place, *amounts).persist()
             both = both.unionByName(known)
         latest = F.max("version").over(Window.partitionBy("_id"))
-        kept = both.withColumn("latest", latest).where("version IS NULL OR version = latest")
+        kept = both.repartition(1 + both.count() // TASK_ROWS, "_id").withColumn("latest", latest).where("version IS NULL OR version = latest")
         current = store_batch(summed(kept, place).sortWithinPartitions("created"), f"{target}/documents", batch_id)
         if batch_id:
             current = current.unionByName(known.withColumns({name: -F.col(name) for name in amounts}))

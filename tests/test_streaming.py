@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kpiforge.plans import downloads, events
 from kpiforge.session import new_work_dir
 from kpiforge.sources.event_log import staged_log
-from kpiforge.streaming import daily_metrics, throttle
+from kpiforge.streaming import contributions, daily_metrics, throttle
 from tests.test_activity import LOG, small_log
 
 UTC = dt.timezone.utc
@@ -43,6 +43,16 @@ def test_newer_versions_replace_what_older_ones_added(spark, files_per_batch):
     assert {row.day: row.new_users for row in found if row.new_users} == expected
 
 
+def test_large_batches_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(contributions, "TASK_ROWS", 2)
+    log, work = small_log(spark), new_work_dir(spark, "stream-test")
+    log.write.parquet(f"{work}/source")
+    daily_metrics.run_active_users_stream(spark, f"{work}/source", f"{work}/users", f"{work}/checkpoint")
+    assert len(spark.read.parquet(f"{work}/users/documents").inputFiles()) > 2
+    users = daily_metrics.read_active_users(spark, f"{work}/users")
+    assert sorted(users.collect()) == sorted(events.daily_metrics(staged_log(log), [events.ACTIVE_USERS]).collect())
+
+
 def test_late_rows_are_dropped_only_beyond_the_lateness(spark):
     row = lambda document, day: (document, dt.datetime(2024, 3, 1, tzinfo=UTC), day.strftime(f"%a %b {day.day} 10:00:00 UTC %Y"), "/user/create", "create_user_detail", "u", "{}")
     days = [dt.date(2024, 2, 28), dt.date(2024, 2, 10), dt.date(2024, 2, 1)]

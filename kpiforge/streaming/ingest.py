@@ -1,130 +1,79 @@
 """Restartable ingest of exported documents into a latest-version event log.
 
-Replaces "load, then deduplicate later": each micro-batch of new document files is
-flattened, its bad documents quarantined, and merged into the latest-version table.
-
-The table is kept in buckets of ``_id``: document ids that begin with a hex creation
-time (as generated object ids do) are bucketed by their creation day, split into a
-few hash sub-buckets, so a batch of new documents touches only recent buckets and a
-re-exported document returns to its original bucket; other ids fall into plain hash
-buckets. A small manifest (one row per bucket)
-names the batch whose folder holds each bucket's current rows. A batch rewrites
-only the buckets its documents fall into -- the previous rows of those buckets plus
-the batch, reduced to the latest versions -- into folders named by its batch id,
-then writes the next manifest. Nothing is overwritten that the batch reads, so a
-replayed batch recomputes the same folders from the same inputs; the checkpoint
-records which files each batch took.
+Replaces "load, then deduplicate later": each micro-batch of new document files is flattened,
+its bad documents quarantined, and merged into the latest-version table. A batch writes only
+what it adds, so its cost follows from its own size and not from that of the log. Four tables
+under a target folder hold the log:
+
+* ``rows``: the event-log rows that each batch brought, with their database and load.
+* ``outranked``: the documents for which a batch found or brought an older version, and their
+  newest version. Older rows of these documents no longer belong to the log.
+* ``rejects``: the bad documents.
+* ``merged``: the batches that are complete. Readers see no others.
+
+A batch that is run again finds the tables as they were before it, and writes the same folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiforge.session import shuffle_partitions
 from kpiforge.sinks.event_log import LOAD_ID, load_id
-from kpiforge.sinks.files import partition_values
 from kpiforge.sources.documents import RAW_DOCUMENT_SCHEMA, flatten_documents
-from kpiforge.sources.event_log import EVENT_LOG_COLUMNS, latest_versions
+from kpiforge.sources.event_log import EVENT_LOG_COLUMNS
+from kpiforge.streaming.batches import batches_before, store_batch, take_arrived_files
 
-_EVENT_LOG_SCHEMA = (
-    "_id string, timestamp timestamp, time string, reason string, collectionName string, nid string, contents string"
-)
-BATCH = "batch"
-BUCKET = "bucket"
 BASE_BATCH = -1
 
 
-def bucket_of(doc_id, buckets: int):
-    """Bucket of a document id: creation day times ``buckets`` plus a hash sub-bucket.
-
-    Ids without a leading 8-digit hex creation time get negative hash buckets.
-    """
-    spread = F.pmod(F.xxhash64(doc_id), F.lit(buckets))
-    created_day = F.floor(F.conv(F.substring(doc_id, 1, 8), 16, 10).cast("bigint") / F.lit(86_400))
-    timed = doc_id.rlike("^[0-9a-fA-F]{8}")
-    return F.when(timed, created_day * F.lit(buckets) + spread).otherwise(-1 - spread).cast("int")
-
-
-def _manifest_path(target: str) -> str:
-    return f"{target}/manifest"
-
-
-def _data_path(target: str, batch_id: int) -> str:
-    return f"{target}/data/{BATCH}={batch_id}"
-
-
-def read_manifest(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """(bucket, batch) of the newest manifest, optionally older than batch ``before``."""
+def last_merged(spark: SparkSession, target: str) -> int | None:
+    """The last complete batch of the table at ``target``; None if there is no such table yet."""
     try:
-        manifests = spark.read.parquet(_manifest_path(target))
-    except Exception:
-        return None
-    if before is not None:
-        manifests = manifests.filter(F.col("written_by") < F.lit(before))
-    newest = manifests.agg(F.max("written_by")).first()[0]
-    if newest is None:
+        merged = spark.read.schema(f"{LOAD_ID} string, batch int").parquet(f"{target}/merged")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return manifests.filter(F.col("written_by") == F.lit(newest)).select(BUCKET, BATCH)
-
-
-def _bucket_rows(spark: SparkSession, target: str, manifest: DataFrame, buckets: list[int]) -> DataFrame:
-    """Current rows of the given buckets, read from the folders the manifest names."""
-    spots = manifest.filter(F.col(BUCKET).isin(buckets)).collect()
-    paths = [f"{_data_path(target, r[BATCH])}/{BUCKET}={r[BUCKET]}" for r in spots]
-    if not paths:
-        return spark.createDataFrame([], _EVENT_LOG_SCHEMA)
-    return spark.read.option("basePath", f"{target}/data").parquet(*paths).select(*EVENT_LOG_COLUMNS)
+    return merged.agg(F.max("batch")).first()[0]
 
 
-def _write_manifest(spark: SparkSession, target: str, rows: list[tuple[int, int]], batch_id: int) -> None:
-    manifest = spark.createDataFrame(rows, f"{BUCKET} int, {BATCH} int")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{_manifest_path(target)}/written_by={batch_id}")
+def known_versions(spark: SparkSession, table: str, fresh: DataFrame, batch_id: int) -> DataFrame:
+    """``_id`` and ``timestamp`` of the rows that earlier batches brought for the documents of ``fresh``.
 
-
-def _write_buckets(rows: DataFrame, target: str, batch_id: int, buckets: int) -> None:
-    """Write rows into bucket folders; a bucket too large for one task is split across tasks."""
-    (
-        rows.withColumn(BUCKET, bucket_of(F.col("_id"), buckets))
-        .hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(_data_path(target, batch_id))
-    )
+    Ids that begin with their creation time let the scan skip the parts of the log that are
+    older or newer than all of these documents.
+    """
+    first, last = fresh.agg(F.min("_id"), F.max("_id")).first()
+    stored = batches_before(spark, table, batch_id).where(F.col("_id").between(F.lit(first), F.lit(last)))
+    return stored.select("_id", "timestamp").join(fresh.select("_id").distinct(), "_id", "left_semi")
 
 
-def initialize_latest(spark: SparkSession, base: DataFrame, target: str, buckets: int) -> None:
-    """Store ``base`` (an event log) as the first version of the bucketed latest-version table.
+def merge_rows(rows: DataFrame, target: str, batch_id: int, load: str | None) -> None:
+    """Add event-log rows (and their ``database``) to the table as batch ``batch_id``."""
+    spark = rows.sparkSession
+    stamped = rows.select(*EVENT_LOG_COLUMNS, "database", F.lit(load).cast("string").alias(LOAD_ID))
+    fresh = store_batch(stamped, f"{target}/rows", batch_id)
+    versions = fresh.select("_id", "timestamp")
+    if batch_id != BASE_BATCH:
+        versions = versions.unionByName(known_versions(spark, f"{target}/rows", fresh, batch_id))
+    newest = versions.where("_id IS NOT NULL").groupBy("_id").agg(F.min("timestamp").alias("oldest"), F.max("timestamp").alias("version"))
+    store_batch(newest.where("oldest < version").select("_id", "version"), f"{target}/outranked", batch_id)
+    store_batch(spark.range(1).select(F.lit(load).cast("string").alias(LOAD_ID)), f"{target}/merged", batch_id)
 
-    The manifest lists the buckets that hold rows: at most ``buckets`` per creation
-    day of the ids, plus ``buckets`` for other ids.
-    """
-    _write_buckets(latest_versions(base.select(*EVENT_LOG_COLUMNS)), target, BASE_BATCH, buckets)
-    stored = partition_values(spark, _data_path(target, BASE_BATCH), BUCKET)
-    _write_manifest(spark, target, [(int(b), BASE_BATCH) for b in stored], BASE_BATCH)
 
+def merge_documents(target: str, loaded_at: dt.datetime) -> Callable[[DataFrame, int], None]:
+    """The step that takes a micro-batch of raw documents into the table at ``target``."""
 
-def _merge_batch(target: str, loaded_at: dt.datetime, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows, rejects = flatten_documents(batch, loaded_at)
-        stamp = F.lit(load_id(loaded_at))
-        rows.withColumn(LOAD_ID, stamp).write.mode("overwrite").parquet(f"{target}/loads/{BATCH}={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{target}/rejects/{BATCH}={batch_id}")
-        loaded = spark.read.parquet(f"{target}/loads/{BATCH}={batch_id}").select(*EVENT_LOG_COLUMNS)
-        touched = sorted(r[0] for r in loaded.select(bucket_of(F.col("_id"), buckets)).distinct().collect())
-        manifest = read_manifest(spark, target, before=batch_id)
-        if not touched:
-            _write_manifest(spark, target, [(r[BUCKET], r[BATCH]) for r in manifest.collect()], batch_id)
-            return
-        current = _bucket_rows(spark, target, manifest, touched)
-        _write_buckets(latest_versions(current.unionByName(loaded)), target, batch_id, buckets)
-        entries = {r[BUCKET]: r[BATCH] for r in manifest.collect()}
-        entries.update({b: batch_id for b in touched})
-        _write_manifest(spark, target, sorted(entries.items()), batch_id)
+        store_batch(rejects, f"{target}/rejects", batch_id)
+        merge_rows(rows, target, batch_id, load_id(loaded_at))
 
     return merge
 
@@ -136,33 +85,23 @@ def run_ingest_stream(
     target: str,
     checkpoint: str,
     loaded_at: dt.datetime,
-    buckets: int = 1,
-    state_partitions: int | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Ingest every document file available under ``source`` into ``target`` and stop.
 
-    On the first run the target starts as ``base``. ``buckets`` is the number of hash
-    sub-buckets per creation day; it should grow with the daily volume, so that a
-    bucket stays a few hundred megabytes. ``state_partitions`` (default: the
-    cluster's parallelism) sizes the query's shuffles when it first starts.
+    On the first run the target starts as ``base``, an event log.
     """
-    if read_manifest(spark, target) is None:
-        initialize_latest(spark, base, target, buckets)
-    docs = spark.readStream.schema(RAW_DOCUMENT_SCHEMA).parquet(source)
-    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
-        query = (
-            docs.writeStream.foreachBatch(_merge_batch(target, loaded_at, buckets))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    return query
+    if last_merged(spark, target) is None:
+        merge_rows(base.withColumn("database", F.lit(None).cast("string")), target, BASE_BATCH, None)
+    return take_arrived_files(spark, RAW_DOCUMENT_SCHEMA, source, checkpoint, merge_documents(target, loaded_at), files_per_batch)
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    """The latest-version event log: every bucket as the newest manifest names it."""
-    manifest = read_manifest(spark, target)
-    if manifest is None:
+    """The latest-version event log: every row that no newer version of its document outranks."""
+    last = last_merged(spark, target)
+    if last is None:
         raise ValueError(f"no latest-version table at {target}")
-    return _bucket_rows(spark, target, manifest, [r[BUCKET] for r in manifest.collect()])
+    rows = batches_before(spark, f"{target}/rows", last + 1)
+    outranked = batches_before(spark, f"{target}/outranked", last + 1).select(F.col("_id").alias("document"), "version")
+    older = (F.col("_id") == F.col("document")) & (F.col("timestamp") < F.col("version"))
+    return rows.join(outranked, older, "left_anti").select(*EVENT_LOG_COLUMNS)

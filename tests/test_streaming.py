@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from kpiforge.plans import downloads, events
 from kpiforge.session import new_work_dir
-from kpiforge.sources.event_log import staged_log
-from kpiforge.streaming import contributions, daily_metrics, throttle
+from kpiforge.sources.documents import flatten_documents
+from kpiforge.sources.event_log import latest_versions, staged_log
+from kpiforge.streaming import contributions, daily_metrics, ingest, throttle
 from tests.test_activity import LOG, small_log
 
 UTC = dt.timezone.utc
@@ -79,3 +80,25 @@ def test_throttle_decides_days_again_for_very_late_entries(spark):
     assert sorted(throttle.read_kept(spark, f"{work}/target", ended=True, lateness=lateness).collect()) == expected
     waiting = max(times) - lateness
     assert max(row.timestamp.replace(tzinfo=UTC) for row in throttle.read_kept(spark, f"{work}/target").collect()) < waiting
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_ingest_writes_only_what_a_batch_adds(spark, files_per_batch):
+    stamp = lambda day: dt.datetime(2024, 3, day, tzinfo=UTC)
+    base = spark.createDataFrame(
+        [("a", stamp(1), "old"), ("a", stamp(2), "new"), ("a", stamp(2), "new"), ("a", None, "unstamped"), ("b", stamp(1), "b"), ("c", stamp(30), "late"), ("d", stamp(9), "tied"), (None, stamp(1), "no id")],
+        "_id string, timestamp timestamp, contents string",
+    ).select("_id", "timestamp", *[F.lit(None).cast("string").alias(name) for name in ("time", "reason", "collectionName", "nid")], "contents")
+    documents = [(0, "b"), (0, "c"), (1, "d"), (1, "e"), (2, "e"), (2, None)]
+    docs = spark.createDataFrame([("db", f'{{"_id":"{name}","contents":{{}}}}' if name else "{", piece) for piece, name in documents], "database string, doc string, piece int")
+    work = new_work_dir(spark, "stream-test")
+    for wave in ([[0], [1]], [[2]]):
+        arrive(docs, f"{work}/source", wave)
+        ingest.run_ingest_stream(spark, f"{work}/source", base, f"{work}/target", f"{work}/checkpoint", stamp(9), files_per_batch)
+    rows, rejects = flatten_documents(docs, stamp(9))
+    expected = latest_versions(base.unionByName(rows.drop("database")))
+    found = ingest.read_latest(spark, f"{work}/target")
+    assert found.count() == expected.count() == 10
+    assert found.exceptAll(expected).isEmpty()
+    assert spark.read.parquet(f"{work}/target/rejects").count() == rejects.count() == 1
+    assert spark.read.parquet(f"{work}/target/rows").where("batch >= 0").count() == rows.count()

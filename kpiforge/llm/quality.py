@@ -14,7 +14,7 @@ A null text has no words and fails the base checks. A null language is a languag
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -53,6 +53,9 @@ COPIES = 2
 #: Words whose pairs a task deals out at once, about.
 BLOCK_WORDS = 1 << 20
 
+#: Symbols whose n-grams a task counts at once, about.
+COUNTED_SYMBOLS = 1 << 20
+
 #: A pair's spelling costs ``exp(step / COST_STEPS) - 1`` nats, for a step of one byte.
 COST_STEPS = 20
 
@@ -88,17 +91,35 @@ def ngram_keys(text: str) -> np.ndarray:
     return keys
 
 
+def ngram_totals(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts, ascending, and how often each occurs."""
+    ngrams, totals = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
+
+    def add(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found, counts = np.unique(np.concatenate(keys), return_counts=True)
+        known, place = np.unique(np.concatenate([ngrams, found]), return_inverse=True)
+        sums = np.zeros(len(known), dtype=np.int64)
+        sums[place[: len(ngrams)]] = totals
+        sums[place[len(ngrams) :]] += counts
+        return known, sums
+
+    waiting, size = [], 0
+    for text in texts:
+        if text:
+            waiting.append(ngram_keys(text))
+            size += len(waiting[-1])
+            if size >= COUNTED_SYMBOLS:
+                ngrams, totals = add(waiting)
+                waiting, size = [], 0
+    return add(waiting) if waiting else (ngrams, totals)
+
+
 def count_ngrams(text: DataFrame) -> DataFrame:
     """``ngram`` and its ``count`` over all rows of a one-column frame of texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(1 << ORDER * SYMBOL_BITS, dtype=np.int64)
-        for batch in batches:
-            for value in batch.iloc[:, 0]:
-                if value:
-                    np.add.at(totals, ngram_keys(value), 1)
-        ngrams = np.flatnonzero(totals)
-        yield pd.DataFrame({"ngram": ngrams, "count": totals[ngrams]})
+        ngrams, totals = ngram_totals(value for batch in batches for value in batch.iloc[:, 0])
+        yield pd.DataFrame({"ngram": ngrams.astype(np.int64), "count": totals})
 
     return text.mapInPandas(count, "ngram bigint, count bigint").groupBy("ngram").agg(F.sum("count").alias("count"))
 
@@ -188,44 +209,37 @@ BASE = np.dtype([(name, "<i8") for name in ("key", "language", "n_words", "word_
 DEALT = "block bigint, part int, bucket int, n_texts int, texts binary, uses binary, pairs binary, costs binary"
 
 
-def deal_pairs(block: int, rows: list[tuple], spelling: KneserNey, buckets: int) -> pd.DataFrame:
-    """Rows of DEALT for a block of texts (key, text, language, words).
+def deal_pairs(block: int, rows: list[tuple], known: list[str], spelling: KneserNey, buckets: int) -> pd.DataFrame:
+    """Rows of DEALT for a block of texts (key, text, language, places of their words in ``known``).
 
     A row has the pairs of one bucket, text by text, each once a text; ``uses`` says how many each text has.
     The first also has the texts' BASE measures.
     """
-    places: dict[str, int] = {}
-    ids = np.fromiter((places.setdefault(word, len(places)) for row in rows for word in row[3]), dtype=np.int64)
-    known = list(places)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) for word in known), dtype=np.uint64)[ids]
-    sizes = np.fromiter(map(len, known), dtype=np.int64)[ids]
-    costs = spelling.spelling_costs(known)[ids] if known else np.empty(0)
-    texts, found, start = np.zeros(len(rows), dtype=BASE), [], 0
+    known_hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) for word in known), dtype=np.uint64)
+    known_sizes = np.fromiter(map(len, known), dtype=np.int64)
+    known_costs = spelling.spelling_costs(known) if known else np.empty(0)
+    texts, found = np.zeros(len(rows), dtype=BASE), []
     for at, (key, text, language, words) in enumerate(rows):
-        own = slice(start, start := start + len(words))
-        before = slice(own.start, max(own.start, own.stop - 1))
-        pairs = hashes[own].copy()
-        pairs[1:] += hashes[before] * MULTIPLIER
+        hashes, sizes, cost = known_hashes[words], known_sizes[words], known_costs[words]
+        pairs, size = hashes.copy(), sizes + 1
+        pairs[1:] += hashes[:-1] * MULTIPLIER
         pairs = (pairs ^ pairs >> np.uint64(29) ^ np.uint64(language % (1 << 64))) * MULTIPLIER
         pairs, first = np.unique(pairs ^ pairs >> np.uint64(32), return_index=True)
-        cost, size = costs[own].copy(), sizes[own] + 1
-        cost[1:] += costs[before]
-        size[1:] += sizes[before] + 1
-        found.append((pairs, cost[first]))
+        cost[1:] += known_costs[words[:-1]]
+        size[1:] += sizes[:-1] + 1
+        steps = np.clip(np.rint(COST_STEPS * np.log1p(cost[first])), 0, 255).astype(np.uint8)
+        found.append((pairs.astype(np.uint32), ((pairs >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint32), steps))
         symbols = len(NOT_SYMBOLS.sub("", text))
-        texts[at] = key, language, len(words), sizes[own].sum(), symbols, repeated_lines(text), words_in_repeats(hashes[own]), len(pairs), size[first].sum()
-    pairs, costs = (np.concatenate(parts) for parts in zip(*found))
-    steps = np.clip(np.rint(COST_STEPS * np.log1p(costs)), 0, 255).astype(np.uint8)
-    bucket = ((pairs >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    uses = np.bincount(bucket * len(rows) + np.repeat(np.arange(len(rows)), texts["n_pairs"]), minlength=buckets * len(rows))
-    uses = uses.astype(np.min_scalar_type(uses.max())).reshape(buckets, len(rows))
+        texts[at] = key, language, len(words), sizes.sum(), symbols, repeated_lines(text), words_in_repeats(hashes), len(pairs), size[first].sum()
+    pairs, bucket, steps = (np.concatenate(parts) for parts in zip(*found))
+    uses = np.stack([np.bincount(own, minlength=buckets) for _, own, _ in found], axis=1)
+    uses = uses.astype(np.min_scalar_type(uses.max()))
     order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
     ends = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
-    short = pairs.astype(np.uint32)[order]
     return pd.DataFrame({
         "block": block, "part": np.arange(buckets) % PARTS, "bucket": np.arange(buckets), "n_texts": len(rows),
         "texts": [texts.tobytes()] + [None] * (buckets - 1), "uses": [row.tobytes() for row in uses],
-        "pairs": [part.tobytes() for part in np.split(short, ends)], "costs": [part.tobytes() for part in np.split(steps[order], ends)],
+        "pairs": [part.tobytes() for part in np.split(pairs[order], ends)], "costs": [part.tobytes() for part in np.split(steps[order], ends)],
     })
 
 
@@ -255,17 +269,17 @@ def text_measures(docs: DataFrame, spelling: KneserNey | None, symbols: int, new
     buckets = PARTS * (1 + symbols // (PARTS * BUCKET_CHARS))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, rows, waiting = TaskContext.get().partitionId() << 32, [], 0
+        block, rows, known, waiting = TaskContext.get().partitionId() << 32, [], {}, 0
         for batch in batches:
             for key, text, language in zip(batch["__key"].tolist(), batch["text"], batch["__language"].tolist()):
-                words = WORD.findall(text or "")
+                words = np.fromiter((known.setdefault(word, len(known)) for word in WORD.findall(text or "")), dtype=np.int32)
                 rows.append((key, text or "", language, words))
                 waiting += len(words)
                 if waiting >= BLOCK_WORDS:
-                    yield deal_pairs(block, rows, shared.value, buckets)
-                    block, rows, waiting = block + 1, [], 0
+                    yield deal_pairs(block, rows, list(known), shared.value, buckets)
+                    block, rows, known, waiting = block + 1, [], {}, 0
         if rows:
-            yield deal_pairs(block, rows, shared.value, buckets)
+            yield deal_pairs(block, rows, list(known), shared.value, buckets)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[int, np.ndarray] = {}

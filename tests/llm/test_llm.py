@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -290,6 +291,18 @@ def test_new_words_go_to_the_tokenizer_together():
     assert len(given) < 20
 
 
+def test_ngrams_are_counted_in_little_memory(monkeypatch):
+    monkeypatch.setattr(quality, "COUNTED_SYMBOLS", 1000)
+    texts = [prose(seed, 50) for seed in range(20)] + [None, ""]
+    tracemalloc.start()
+    ngrams, totals = quality.ngram_totals(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected, counts = np.unique(np.concatenate([quality.ngram_keys(text) for text in texts if text]), return_counts=True)
+    assert ngrams.tolist() == expected.tolist() and totals.tolist() == counts.tolist()
+    assert peak < 10_000_000
+
+
 def test_quality_keeps_or_replaces_columns_of_its_own_names(docs):
     clashing = docs.withColumns({"n_words": F.lit("mine"), "upper": F.lit(1), "kept": F.lit("also")})
     judged = quality.judge_quality(clashing)
